@@ -37,6 +37,11 @@ def ntz_micros(c: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), c)
 
 
+def ntz_from_micros(us: Column) -> Column:
+    """Zone-less timestamp ``us`` microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", us, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+
+
 def log_order() -> Column:
     """Order of log rows within a run: by log time, then log id."""
     return F.struct(F.col("log_ts"), F.col("log_id"))

@@ -18,6 +18,7 @@ from warehouse_etl.operators.runs import (
     run_summary,
     strip_ws,
 )
+from warehouse_etl.operators.intervals import hourly_concurrency, overlapping_pairs
 from warehouse_etl.session import bounded_broadcast
 from warehouse_etl.sources.tables import read_table
 
@@ -395,3 +396,21 @@ def upstream_ready_check(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("ready", F.col("upstreams") == F.col("ready_upstreams"))
     )
+
+
+def concurrency_peak_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greatest number of simultaneously active runs in each hour, and runs active in it."""
+    runs = finished_runs(_log(spark, data_dir)).where(
+        F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
+    )
+    return hourly_concurrency(runs, start="start_ts", end="end_ts")
+
+
+def overlapping_runs(spark: SparkSession, data_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Pairs of runs of the same job that were active at the same time (double scheduling)."""
+    runs = finished_runs(_log(spark, data_dir)).where(
+        F.col("end_ts").isNotNull() & F.col("job_id").isNotNull() & F.col("start_ts").isNotNull()
+    )
+    return overlapping_pairs(
+        runs, id_col="run_id", start="start_ts", end="end_ts", keys=["job_id"], bucket_seconds=bucket_seconds
+    ).select("job_id", F.col("run_id_a").alias("run_a"), F.col("run_id_b").alias("run_b"), "overlap_s")
