@@ -213,7 +213,7 @@ def run_job_file(spark: SparkSession, path: str, variables: Mapping[str, object]
 
 def read_script(spark: SparkSession, path: str) -> str:
     """The exact text of one script file, read as a whole file through Spark."""
-    rows = spark.read.option("wholetext", "true").text(path).collect()
+    rows = spark.read.text(path, wholetext=True).collect()
     if len(rows) != 1:
         raise FileNotFoundError(path)
     return rows[0][0]
