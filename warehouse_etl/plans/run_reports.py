@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from warehouse_etl.operators.runs import (
     FINAL_STATUSES,
     finished_runs,
-    ntz_micros,
     normalized_status,
     run_summary,
     strip_ws,
 )
 from warehouse_etl.operators.intervals import hourly_concurrency, overlapping_pairs
+from warehouse_etl.operators.ordered import prefix_count_before, trailing_time_window
 from warehouse_etl.session import bounded_broadcast
 from warehouse_etl.sources.tables import read_table
 
@@ -80,22 +80,24 @@ def daily_job_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maximal sequences of consecutive failed runs per job (gaps and islands over run order)."""
-    runs = finished_runs(_log(spark, data_dir)).where(F.col("job_id").isNotNull())
-    by_job = Window.partitionBy("job_id").orderBy("start_ts", "run_id")
-    by_job_outcome = Window.partitionBy("job_id", "is_error").orderBy("start_ts", "run_id")
-    ranked = runs.select(
+    """Maximal sequences of consecutive failed runs per job.
+
+    Failed runs preceded by the same number of non-failed runs of their job form one streak. That
+    count is a prefix count computed per day slice, so a busy job is not ordered in one task.
+    """
+    runs = finished_runs(_log(spark, data_dir)).where(F.col("job_id").isNotNull()).select(
         "job_id", "run_id", "start_ts", (F.col("outcome") == "error").alias("is_error")
-    ).select(
-        "*",
-        (F.row_number().over(by_job) - F.row_number().over(by_job_outcome)).alias("island"),
     )
+    counted = prefix_count_before(
+        runs, keys=["job_id"], order=["start_ts", "run_id"], ts="start_ts", flag=~F.col("is_error"), out="island"
+    )
+    order = F.struct("start_ts", "run_id")
     return (
-        ranked.where("is_error")
+        counted.where("is_error")
         .groupBy("job_id", "island")
         .agg(
-            F.min_by("run_id", F.struct("start_ts", "run_id")).alias("first_run"),
-            F.max_by("run_id", F.struct("start_ts", "run_id")).alias("last_run"),
+            F.min_by("run_id", order).alias("first_run"),
+            F.max_by("run_id", order).alias("last_run"),
             F.count(F.lit(1)).cast("int").alias("failures"),
             F.min("start_ts").alias("started"),
         )
@@ -104,21 +106,23 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_duration_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's duration against its job's trailing seven-day mean, ranked within job and day."""
+    """Each run's duration against its job's trailing seven-day mean, ranked within job and day.
+
+    The seven-day frame is evaluated per job and week slice (each week also sees the week before),
+    so a busy job's history is never one window partition.
+    """
     runs = run_summary(_log(spark, data_dir)).where(F.col("duration_s").isNotNull())
-    micros = ntz_micros("start_ts")
     week = 7 * 24 * 3600 * 1_000_000
-    trailing = Window.partitionBy("job_id").orderBy("t").rangeBetween(-week, 0)
+    with_avg = trailing_time_window(
+        runs.select("run_id", "job_id", "run_date", "duration_s", "start_ts"),
+        keys=["job_id"],
+        ts="start_ts",
+        span_us=week,
+        aggregates={"avg_7d_s": F.avg("duration_s")},
+    )
     daily = Window.partitionBy("job_id", "run_date").orderBy(F.col("duration_s").desc())
-    return (
-        runs.select("run_id", "job_id", "run_date", "duration_s", micros.alias("t"))
-        .select(
-            "run_id",
-            "job_id",
-            "duration_s",
-            F.avg("duration_s").over(trailing).alias("avg_7d_s"),
-            F.dense_rank().over(daily).cast("int").alias("day_rank"),
-        )
+    return with_avg.select(
+        "run_id", "job_id", "duration_s", "avg_7d_s", F.dense_rank().over(daily).cast("int").alias("day_rank")
     )
 
 
