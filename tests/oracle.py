@@ -9,7 +9,7 @@ import pandas as pd
 
 TABLES = [
     "etl_jobs", "sql_scripts", "script_runs", "run_log", "json_lines", "step_lines", "kafka_records",
-    "customer", "events",
+    "customer", "events", "orders", "lineitem", "part", "supplier", "nation", "region",
 ]
 
 
