@@ -4,5 +4,5 @@ SELECT strftime(o_orderdate, '%Y-%m') AS month,
   count(*) AS orders, sum(o_totalprice) AS revenue,
   max(date_diff('day', CAST(o_orderdate AS DATE), CAST(o_orderdate AS DATE) + 30)) AS horizon_days,
   min(abs(o_totalprice - 100000)) AS closest_to_100k,
-  max(length(concat(o_orderstatus, '-', o_orderpriority))) AS label_len
+  max(length(o_orderstatus || '-' || o_orderpriority)) AS label_len
 FROM orders GROUP BY 1, 2, 3

@@ -139,15 +139,15 @@ def sql_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WINDOW = """
 SELECT o_custkey, o_orderkey, o_orderdate,
-       row_number() OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey) AS order_no,
-       sum(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey
+       row_number() OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey, o_totalprice, o_orderstatus, o_orderpriority) AS order_no,
+       sum(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey, o_totalprice, o_orderstatus, o_orderpriority
                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total,
-       avg(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey
+       avg(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey, o_totalprice, o_orderstatus, o_orderpriority
                                ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS avg_last3,
        count(*) OVER (PARTITION BY o_custkey ORDER BY o_orderdate
                       RANGE BETWEEN INTERVAL 365 DAYS PRECEDING AND CURRENT ROW) AS orders_past_year,
-       rank() OVER (PARTITION BY o_custkey ORDER BY o_totalprice DESC) AS price_rank,
-       lag(o_orderkey) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey) AS previous_order
+       rank() OVER (PARTITION BY o_custkey ORDER BY o_totalprice DESC NULLS LAST) AS price_rank,
+       lag(o_orderkey) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey, o_totalprice, o_orderstatus, o_orderpriority) AS previous_order
 FROM orders
 """
 
