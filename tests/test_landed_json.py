@@ -94,3 +94,43 @@ def test_flat_rows_match_python_json(spark):
         assert row.dt == datetime.date.fromisoformat(obj["dt"])
         checked += 1
     assert checked > 100
+
+
+def _walk(obj, prefix, out):
+    for k, v in obj.items():
+        path = k if prefix is None else f"{prefix}.{k}"
+        if isinstance(v, bool):
+            t = "boolean"
+        elif isinstance(v, int):
+            t = "integer"
+        elif isinstance(v, float):
+            t = "float"
+        elif isinstance(v, str):
+            t = "string"
+        elif v is None:
+            t = "null"
+        elif isinstance(v, list):
+            t = "array"
+        else:
+            t = "object"
+        out.add((path, t))
+        if t == "object":
+            _walk(v, path, out)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_type_drift_matches_python_json(spark, sf):
+    d = data_dir(sf)
+    rows = spark.read.parquet(f"{d}/json_lines.parquet").dropDuplicates(["file_name", "line_no"]).collect()
+    expected = {}
+    for r in rows:
+        ok, obj = _parse(r.line)
+        if not ok or not isinstance(obj, dict):
+            continue
+        seen = set()
+        _walk(obj, None, seen)
+        for key in seen:
+            n, first = expected.get(key, (0, None))
+            expected[key] = (n + 1, r.arrived_at if first is None else min(first, r.arrived_at))
+    got = {(r.path, r.json_type): (r.lines, r.first_arrival) for r in landed_json.json_field_type_drift(spark, d).collect()}
+    assert got == expected

@@ -103,7 +103,7 @@ def typed_json(lines: DataFrame, schema: StructType, *, line_col: str = "value")
     with J.last_key_wins(spark):
         parsed = lines.where(F.regexp_replace(text, r"^\s+|\s+$", "") != "").select(*keep, text.alias("__line"), J.parse_strict(text).alias("__v"))
         v = F.col("__v")
-        is_object = F.schema_of_variant(v).startswith("OBJECT")
+        is_object = v.isNotNull() & J.starts_object(F.col("__line"))
         values, oks = [], []
         for f in schema.fields:
             value, ok = _typed(J.field(v, f.name), f.dataType)
