@@ -1,8 +1,8 @@
 """Register a module's Python functions for use in SQL jobs.
 
 Only the module's own public functions are registered (not imported names, not ``_private``
-ones). Without a declared return type Spark returns the value as text, as the original runner
-did; declaring a type gives typed results. A Python UDF runs row by row in Python workers, so jobs
+ones). Without a declared return type Spark returns the value as text; declaring a type gives
+typed results. A Python UDF runs row by row in Python workers, so jobs
 that only need ``a + b`` should prefer :func:`add_columns`, which stays in the JVM.
 """
 

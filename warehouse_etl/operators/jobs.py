@@ -24,7 +24,7 @@ except ImportError:
 PLACEHOLDER = r"\$([A-Za-z0-9_]+)\$"
 _PLACEHOLDER_RE = re.compile(PLACEHOLDER)
 
-# Statements whose result the runner hands back, and those the original runner printed.
+# Statements whose result the runner hands back, and those whose first rows it prints with show=True.
 RESULT_KEYWORDS = ("SELECT", "WITH", "VALUES", "DESC", "DESCRIBE", "SHOW", "LIST", "EXPLAIN", "(")
 SHOWN_KEYWORDS = ("SELECT", "DESC", "DESCRIBE", "SHOW", "LIST", "EXPLAIN")
 
