@@ -114,3 +114,29 @@ def test_pointer_roots_on_a_made_up_forest(spark):
     assert got[6] == (5, 1, True)
     assert got[5] == (5, 0, True)
     assert got[7][:2] == (None, None) and got[9][:2] == (None, None)
+
+
+def test_critical_path_follows_latest_upstream_success(spark):
+    from warehouse_etl.operators.runs import run_summary
+
+    d = data_dir("sf0.01")
+    ids, down, up = _graph(spark, d)
+    ok = [r for r in run_summary(spark.read.parquet(f"{d}/run_log.parquet")).collect()
+          if r.outcome == "end" and r.end_ts is not None and r.job_id is not None]
+    by_day = {}
+    for r in ok:
+        by_day.setdefault(r.run_date, []).append(r)
+    expected = {}
+    for day, runs in by_day.items():
+        cur = max(runs, key=lambda r: (r.end_ts, r.run_id))
+        step = 0
+        while cur is not None:
+            expected[(day, step)] = cur.run_id
+            cands = [r for r in runs if r.job_id in up.get(cur.job_id, set()) and r.end_ts <= cur.start_ts
+                     and (r.end_ts, r.run_id) < (cur.end_ts, cur.run_id)]
+            cur = max(cands, key=lambda r: (r.end_ts, r.run_id)) if cands else None
+            step += 1
+    from warehouse_etl.plans import job_graph as g
+
+    got = {(r.run_date, r.step): r.run_id for r in g.critical_path_daily(spark, d).collect()}
+    assert got == expected

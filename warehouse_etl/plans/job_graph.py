@@ -101,7 +101,12 @@ def critical_path_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                 ok.alias("o"),
                 (F.col("o.job_id") == F.col("e.src"))
                 & (F.col("o.run_date") == F.col("f.run_date"))
-                & (F.col("o.end_ts") <= F.col("f.start_ts")),
+                & (F.col("o.end_ts") <= F.col("f.start_ts"))
+                # strictly earlier by (end_ts, run_id): the walk always ends, even on cycles
+                & (
+                    (F.col("o.end_ts") < F.col("f.end_ts"))
+                    | ((F.col("o.end_ts") == F.col("f.end_ts")) & (F.col("o.run_id") < F.col("f.run_id")))
+                ),
             )
             .groupBy(F.col("f.run_date").alias("run_date"))
             .agg(
@@ -113,7 +118,7 @@ def critical_path_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("run_date", F.lit(step).alias("step"), "r.*")
         )
         cand = cut_lineage(cand)
-        if cand.isEmpty() or step > 10_000:
+        if cand.isEmpty():
             break
         path = cut_lineage(path.unionByName(cand))
         frontier = cand
