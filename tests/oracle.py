@@ -91,9 +91,22 @@ def _close(a, b):
     return a == b
 
 
+def _instants_as_utc(df):
+    """Render TIMESTAMP (instant) columns as UTC wall-clock time whatever the session zone."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampType
+
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    cols = [
+        F.to_utc_timestamp(F.col(f.name), zone).alias(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
+
+
 def assert_same(spark_df, data_dir: str, sql: str):
     expected = duck(data_dir, sql)
-    got = spark_df.toPandas()
+    got = _instants_as_utc(spark_df).toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     cols = list(expected.columns)
     g = sorted(rows_of(got, cols), key=_key)

@@ -50,3 +50,13 @@ def test_text_load_has_no_python(spark, tmp_path):
 
     plan = _plan(lines.select(text_fields(F.col("value")).alias("f")))
     assert "EvalPython" not in plan
+
+
+def test_scale_settings_bounds():
+    from warehouse_etl.session import scale_settings
+
+    small = scale_settings(1 << 30, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    huge = scale_settings(100 << 40, 8000)
+    assert int(huge["spark.sql.shuffle.partitions"]) == 100_000
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -88,3 +88,37 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+MB = 1 << 20
+
+
+def scale_settings(input_bytes: int, task_slots: int, *, shuffle_partition_bytes: int = 256 * MB) -> dict[str, str]:
+    """SQL settings sized for reading ``input_bytes`` on a cluster with ``task_slots`` cores.
+
+    * Shuffle partitions start at about one per ``shuffle_partition_bytes`` of input (at least two
+      waves of tasks, at most 100,000); adaptive execution then coalesces small ones and splits
+      skewed ones, so a key holding a third of the rows is cut into advisory-sized pieces.
+    * Scans split files into 256 MB partitions; broadcasts stay below 64 MB, measured at run time.
+    * Streaming state (seen message ids, running aggregates) lives in RocksDB on local disk rather
+      than on the JVM heap.
+    """
+    wanted = -(-input_bytes // shuffle_partition_bytes)
+    partitions = max(2 * task_slots, min(wanted, 100_000))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * MB),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * MB),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * MB),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
