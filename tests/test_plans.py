@@ -60,3 +60,14 @@ def test_scale_settings_bounds():
     huge = scale_settings(100 << 40, 8000)
     assert int(huge["spark.sql.shuffle.partitions"]) == 100_000
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_bounded_broadcast_measures_bytes(spark):
+    from warehouse_etl.session import bounded_broadcast, data_bytes
+
+    df = spark.createDataFrame([(1, "ab", [1, 2]), (2, None, None)], "a bigint, s string, xs array<int>")
+    assert data_bytes(df) == 8 + 2 + 32 + 8 + 0 + 0
+    small = bounded_broadcast(df)
+    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
+    big = bounded_broadcast(df, max_bytes=10)
+    assert "broadcast" not in big._jdf.queryExecution().analyzed().toString().lower()

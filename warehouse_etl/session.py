@@ -80,14 +80,33 @@ def start_empty_view(spark: SparkSession, view: str) -> str:
     return view
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` only after counting it; larger inputs join by shuffle instead.
+def data_bytes(df: DataFrame) -> int:
+    """Bytes of ``df``'s values: 8 per fixed-width value, UTF-8 length of strings and binaries,
+    16 per element of other nested values; computed by one aggregation."""
+    parts = [F.lit(0)]
+    for f in df.schema.fields:
+        t = f.dataType.typeName()
+        c = F.col(f"`{f.name}`")
+        if t in ("string", "binary"):
+            parts.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif t in ("array", "map"):
+            parts.append(F.coalesce(F.size(c), F.lit(0)) * 16)
+        else:
+            parts.append(F.lit(8))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    row = df.agg(F.sum(total.cast("long")).alias("b")).first()
+    return int(row["b"] or 0)
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
+    """Broadcast ``df`` only after measuring it; larger inputs join by shuffle instead.
 
     Dimension tables such as the job configuration are small, but their size is still checked
     because a broadcast that grows with the data would take down every executor.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if data_bytes(df) <= max_bytes else df
 
 
 MB = 1 << 20
