@@ -9,10 +9,8 @@ half-loaded.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql.types import StructType
 
-from warehouse_etl.session import start_empty
 from warehouse_etl.sources.ingest import CORRUPT, ingest_json, ingest_text_files, typed_json
 from warehouse_etl.streaming.landing import land_stream
 
@@ -50,10 +48,3 @@ def incremental_run_events(spark: SparkSession, landing: str, output: str, check
 def read_run_events(spark: SparkSession, output: str) -> DataFrame:
     schema = StructType.fromDDL(RUN_EVENTS_SCHEMA.replace("dt string", f"{CORRUPT} string, dt string"))
     return spark.read.schema(schema).parquet(output).select(*RUN_EVENTS_COLUMNS)
-
-
-def new_table(spark: SparkSession, table: str) -> str:
-    return start_empty(spark, table)
-
-
-

@@ -1,7 +1,8 @@
 """Predict whether a run will end in error, and score the runs that are still open.
 
 Features per run: its job, its host, the hour it started, and its job's recent history (share of
-errors among the job's previous five finished runs, and whether the previous one failed). A
+errors among the job's other finished runs of the previous seven days, and failures in the last
+day). A
 logistic regression is trained with Spark ML on finished runs; everything stays distributed.
 """
 
@@ -11,34 +12,57 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warehouse_etl.operators.ordered import trailing_time_window
 from warehouse_etl.operators.runs import run_summary
 from warehouse_etl.sources.tables import read_table
 
-HISTORY = 5
+DAY_US = 24 * 3600 * 1_000_000
 
 
 def run_features(log: DataFrame) -> DataFrame:
-    """One row per run with its features and, for finished runs, the label (1 = error)."""
+    """One row per run with its features and, for finished runs, the label (1 = error).
+
+    History features count the job's other finished runs that started in the seven days (and the
+    one day) up to this run's start; they come from week-sliced windows, so a busy job's history
+    is never one window partition.
+    """
     runs = run_summary(log)
-    finished = F.col("outcome") != "open"
-    is_error = (F.col("outcome") == "error").cast("double")
-    prior = Window.partitionBy("job_id").orderBy("start_ts", "run_id")
-    recent = prior.rowsBetween(-HISTORY, -1)
-    return runs.select(
+    finished = (F.col("outcome") != "open").cast("int")
+    failed = (F.col("outcome") == "error").cast("int")
+    base = runs.select(
+        "run_id", "job_id", "host", "outcome", "start_ts",
+        finished.alias("fin"), failed.alias("err"),
+    )
+    with_history = trailing_time_window(
+        base,
+        keys=["job_id"],
+        ts="start_ts",
+        span_us=7 * DAY_US,
+        aggregates={"fin_7d": F.sum("fin"), "err_7d": F.sum("err")},
+    )
+    with_history = trailing_time_window(
+        with_history,
+        keys=["job_id"],
+        ts="start_ts",
+        span_us=DAY_US,
+        aggregates={"err_1d": F.sum("err")},
+    )
+    other_fin = F.col("fin_7d") - F.col("fin")
+    other_err = F.col("err_7d") - F.col("err")
+    return with_history.select(
         "run_id",
         "job_id",
         "host",
         "outcome",
-        F.when(finished, is_error).alias("label"),
+        F.when(F.col("fin") == 1, F.col("err").cast("double")).alias("label"),
         F.hour("start_ts").cast("double").alias("start_hour"),
         F.coalesce(F.col("job_id").cast("string"), F.lit("unknown")).alias("job_key"),
         F.coalesce(F.col("host"), F.lit("unknown")).alias("host_key"),
-        # history only counts finished runs: open ones have no outcome yet
-        F.coalesce(F.avg(F.when(finished, is_error)).over(recent), F.lit(0.0)).alias("recent_error_rate"),
-        F.coalesce(F.lag(F.when(finished, is_error)).over(prior), F.lit(0.0)).alias("previous_failed"),
+        F.coalesce(F.when(other_fin > 0, other_err / other_fin), F.lit(0.0)).alias("recent_error_rate"),
+        F.coalesce((F.col("err_1d") - F.col("err")).cast("double"), F.lit(0.0)).alias("failures_last_day"),
         "start_ts",
     )
 
@@ -49,7 +73,7 @@ def failure_pipeline() -> Pipeline:
             StringIndexer(inputCols=["job_key", "host_key"], outputCols=["job_ix", "host_ix"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["job_ix", "host_ix"], outputCols=["job_vec", "host_vec"], handleInvalid="keep"),
             VectorAssembler(
-                inputCols=["job_vec", "host_vec", "start_hour", "recent_error_rate", "previous_failed"],
+                inputCols=["job_vec", "host_vec", "start_hour", "recent_error_rate", "failures_last_day"],
                 outputCol="features",
             ),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
