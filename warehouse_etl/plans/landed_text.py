@@ -114,7 +114,7 @@ def step_bottleneck(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_step_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed step lines whose run id is missing or unknown to the run log."""
-    runs = read_table(spark, data_dir, "run_log").select("run_id").where(F.col("run_id").isNotNull())
+    runs = read_table(spark, data_dir, "run_log").select("run_id").where(F.col("run_id").isNotNull()).distinct()
     return (
         parse_step_lines(spark, data_dir)
         .join(runs, "run_id", "left_anti")

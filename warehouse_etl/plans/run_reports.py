@@ -268,7 +268,8 @@ def runs_with_job_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jobs_never_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Configured jobs with no row in the run log."""
-    seen = _log(spark, data_dir).select("job_id").where(F.col("job_id").isNotNull())
+    # distinct first: map-side de-duplication keeps a busy job from skewing the anti join
+    seen = _log(spark, data_dir).select("job_id").where(F.col("job_id").isNotNull()).distinct()
     return (
         _jobs(spark, data_dir)
         .join(seen, "job_id", "left_anti")
