@@ -94,8 +94,13 @@ def step_bottleneck(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = parse_step_lines(spark, data_dir).where(
         F.col("run_id").isNotNull() & F.col("duration_ms").isNotNull()
     )
+    # bitwise NOT orders longs in reverse without the overflow negation has at the minimum value
     order = F.struct(
-        (-F.col("duration_ms")).alias("d"), F.col("step_name").cast("binary").alias("s"), "step_copy", "file_name", "line_no"
+        F.bitwise_not(F.col("duration_ms")).alias("d"),
+        F.col("step_name").cast("binary").alias("s"),
+        "step_copy",
+        "file_name",
+        "line_no",
     )
     best = rows.groupBy("run_id").agg(
         F.min_by(F.struct("step_name", "step_copy", "duration_ms"), order).alias("b"),
