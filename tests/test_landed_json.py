@@ -134,3 +134,54 @@ def test_type_drift_matches_python_json(spark, sf):
             expected[key] = (n + 1, r.arrived_at if first is None else min(first, r.arrived_at))
     got = {(r.path, r.json_type): (r.lines, r.first_arrival) for r in landed_json.json_field_type_drift(spark, d).collect()}
     assert got == expected
+
+
+DECLARED = {
+    "event_id": "long", "run_id": "long", "job": "str", "event": "str", "ts": "str", "host": "str",
+    "msg": "str", "tags": "strs", "retry": "bool", "dt": "str",
+}
+
+
+def _typed_ok(kind, v):
+    if v is None:
+        return True
+    if kind == "long":
+        return _is_long(v)
+    if kind == "str":
+        return isinstance(v, str)
+    if kind == "bool":
+        return isinstance(v, bool)
+    if kind == "strs":
+        return isinstance(v, list) and all(x is None or isinstance(x, str) for x in v)
+    return False
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_strict_json_load_matches_python(spark, sf, tmp_path):
+    from warehouse_etl.session import start_empty
+    from warehouse_etl.plans.loads import RUN_EVENTS_COLUMNS, load_run_events
+
+    d = data_dir(sf)
+    rows = spark.read.parquet(f"{d}/json_lines.parquet").dropDuplicates(["file_name", "line_no"]).collect()
+    files = {}
+    for r in rows:
+        files.setdefault(r.file_name, []).append((r.line_no, r.line))
+    expected = []
+    for i, (name, lines) in enumerate(sorted(files.items())):
+        lines.sort()
+        (tmp_path / f"f{i}.jsonl").write_text("\n".join(t for _, t in lines), encoding="utf-8", newline="")
+        for _, line in lines:
+            if line.strip() == "":
+                continue
+            ok, obj = _parse(line)
+            good = ok and isinstance(obj, dict) and all(_typed_ok(kind, obj.get(k)) for k, kind in DECLARED.items())
+            if good:
+                expected.append(tuple(obj.get(k) if k != "tags" else (tuple(obj["tags"]) if obj.get("tags") is not None else None)
+                                      for k in RUN_EVENTS_COLUMNS if k != "_corrupt_record") + (None,))
+            else:
+                expected.append((None,) * 10 + (line,))
+    table = start_empty(spark, f"jsonload.events_{sf.replace('.', '_')}")
+    got_rows = load_run_events(spark, str(tmp_path), table).collect()
+    got = [tuple(r[k] if k != "tags" else (tuple(r["tags"]) if r["tags"] is not None else None)
+                 for k in RUN_EVENTS_COLUMNS if k != "_corrupt_record") + (r["_corrupt_record"],) for r in got_rows]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
