@@ -22,28 +22,25 @@ def transitive_closure(edges: DataFrame, *, src: str = "src", dst: str = "dst")
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
     e = cut_lineage(e)
-    frontier = cut_lineage(e.withColumn("hops", F.lit(1)))
-    rounds = [frontier]
+    found = cut_lineage(e.withColumn("hops", F.lit(1)))
+    frontier = found
     hops = 1
     while True:
         hops += 1
-        # every round is already materialized, so their union has a short plan
-        found = rounds[0]
-        for r in rounds[1:]:
-            found = found.unionByName(r)
         step = (
             frontier.select(F.col("src").alias("f_src"), F.col("dst").alias("mid"))
             .join(e.select(F.col("src").alias("mid"), F.col("dst").alias("e_dst")), "mid")
             .select(F.col("f_src").alias("src"), F.col("e_dst").alias("dst"))
             .distinct()
-            .join(found.select("src", "dst"), ["src", "dst"], "left_anti")
+            .join(found, ["src", "dst"], "left_anti")
             .withColumn("hops", F.lit(hops))
         )
         step = cut_lineage(step)
         if step.isEmpty():
-            return found
-        rounds.append(step)
+            break
+        found = cut_lineage(found.unionByName(step))
         frontier = step
+    return found
 
 
 def mutual_groups(closure: DataFrame) -> DataFrame:
