@@ -14,7 +14,7 @@ from .conftest import data_dir
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_percentiles_within_rank_bounds(spark, sf):
     d = data_dir(sf)
-    runs = run_summary(spark.read.parquet(f"{d}/run_log.parquet")).where("duration_s IS NOT NULL").collect()
+    runs = run_summary(spark.read.parquet(f"{d}/run_log.parquet")).where("duration_s IS NOT NULL AND job_id IS NOT NULL").collect()
     by_job = defaultdict(list)
     for r in runs:
         by_job[r.job_id].append(r.duration_s)

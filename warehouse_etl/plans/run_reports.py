@@ -365,7 +365,7 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str, accuracy: in
     ``percentile_approx`` keeps a bounded summary per job and merges partial summaries, so a job
     with a third of all runs costs no more memory than any other; rank error is 1/accuracy.
     """
-    runs = run_summary(_log(spark, data_dir)).where(F.col("duration_s").isNotNull())
+    runs = run_summary(_log(spark, data_dir)).where(F.col("duration_s").isNotNull() & F.col("job_id").isNotNull())
     q = F.percentile_approx("duration_s", [0.5, 0.95], accuracy)
     return runs.groupBy("job_id").agg(F.count(F.lit(1)).alias("runs"), q.alias("q")).select(
         "job_id", "runs", F.col("q")[0].alias("p50_s"), F.col("q")[1].alias("p95_s")
