@@ -46,9 +46,14 @@ def job_dependency_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's level in the dependency graph (NULL on or below a cycle) and cycle membership."""
     jobs = _jobs(spark, data_dir)
     edges = job_edges(jobs)
-    closure = transitive_closure(edges)
-    on_cycle = closure.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"), F.lit(True).alias("on_cycle"))
     levels = dag_levels(jobs.select(F.col("job_id").alias("node")), edges)
+    # every cycle lies among the jobs left without a level, so reachability is only needed there
+    open_nodes = levels.where(F.col("level").isNull()).select("node")
+    inner = edges.join(open_nodes.withColumnRenamed("node", "src"), "src", "left_semi").join(
+        open_nodes.withColumnRenamed("node", "dst"), "dst", "left_semi"
+    )
+    closure = transitive_closure(inner)
+    on_cycle = closure.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"), F.lit(True).alias("on_cycle"))
     return (
         jobs.select(F.col("job_id").alias("node"))
         .join(levels, "node", "left")
