@@ -66,3 +66,14 @@ def test_value_with_semicolon_is_not_a_new_statement(spark):
 def test_literal_with_control_byte_survives(spark):
     res = run_job(spark, "SELECT 'a\x01b' AS v")
     assert res.results[0].collect()[0].v == "a\x01b"
+
+
+def test_hive_jobs_refuse_sessions_without_hive(spark):
+    from warehouse_etl.plans import hive_jobs
+
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "hive":
+        pytest.skip("session has Hive support")
+    with pytest.raises(RuntimeError):
+        hive_jobs.job_hive_tables(spark, "/nonexistent")
+    with pytest.raises(RuntimeError):
+        hive_jobs.hive_function_calls(spark, "/nonexistent")
