@@ -1,7 +1,9 @@
 """Keyed upserts into Parquet catalog tables, keeping each key's latest row.
 
-Parquet tables have no MERGE, so the state table is partitioned by a hash bucket of the key and
-each upsert rewrites only the buckets its batch touches (dynamic partition overwrite). The merge
+Parquet tables have no MERGE, so the state table is partitioned by a bucket of the key and each
+upsert rewrites only the buckets its batch touches (dynamic partition overwrite). Buckets are
+either key ranges (``bucket_width``) or hash buckets; with range buckets and keys that grow over
+time, such as run ids, a daily batch touches only the newest few buckets. The merge
 keeps, per key, the greatest row by the order columns; that makes it independent of batch order,
 idempotent when a batch is replayed, and blind to exact copies.
 """
@@ -33,9 +35,18 @@ def upsert_latest(
     key: str,
     order: Sequence[str],
     buckets: int = 16,
+    bucket_width: int | None = None,
 ) -> str:
-    """Merge ``batch`` into ``table``: per key the row greatest by ``order`` wins."""
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    """Merge ``batch`` into ``table``: per key the row greatest by ``order`` wins.
+
+    With ``bucket_width`` the table is partitioned by ``floor(key / bucket_width)``, otherwise by
+    a hash of the key into ``buckets``; the result is the same either way, only the rewritten
+    share of the table differs. A table keeps the bucketing it was created with.
+    """
+    if bucket_width:
+        bucket = F.floor(F.col(key) / F.lit(bucket_width)).cast("long")
+    else:
+        bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("long")
     incoming = latest_per_key(batch, key, order).withColumn(BUCKET, bucket)
     ensure_database(spark, table.split(".")[0])
     if not spark.catalog.tableExists(table):
