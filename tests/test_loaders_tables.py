@@ -113,3 +113,11 @@ def test_mismatched_appends_fail_and_leave_table(spark):
     with pytest.raises(Exception):
         write_table(incoming, t, partition_by="note")
     assert sorted(r.id for r in spark.table(t).collect()) == [1, 2]
+
+
+def test_ignore_mode_creates_an_absent_table(spark):
+    t = start_empty(spark, "fx.ignore_new")
+    write_table(_base(spark), t, mode="IGNORE", partition_by="dt")
+    assert sorted(r.id for r in spark.table(t).collect()) == [1, 2]
+    with pytest.raises(ValueError):
+        write_table(_base(spark), t, mode="upsert")
