@@ -2,8 +2,8 @@
 
 Parquet tables have no MERGE, so the state table is partitioned by a bucket of the key and each
 upsert rewrites only the buckets its batch touches (dynamic partition overwrite). Buckets are
-either key ranges (``bucket_width``) or hash buckets; with range buckets and keys that grow over
-time, such as run ids, a daily batch touches only the newest few buckets. The merge
+either key ranges or hash buckets; with range buckets and keys that grow over time, such as run
+ids, a daily batch touches only the newest few buckets. The merge
 keeps, per key, the greatest row by the order columns; that makes it independent of batch order,
 idempotent when a batch is replayed, and blind to exact copies.
 """
@@ -27,6 +27,15 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     return rows.groupBy(key).agg(best.alias("r")).select(key, "r.*")
 
 
+WIDTH_PROPERTY = "key_bucket_width"
+
+
+def _stored_width(spark: SparkSession, table: str) -> int | None:
+    rows = spark.sql(f"SHOW TBLPROPERTIES {table} ('{WIDTH_PROPERTY}')").collect()
+    value = rows[0][1] if rows else None
+    return int(value) if value and value.isdigit() else None
+
+
 def upsert_latest(
     spark: SparkSession,
     table: str,
@@ -35,25 +44,36 @@ def upsert_latest(
     key: str,
     order: Sequence[str],
     buckets: int = 16,
-    bucket_width: int | None = None,
+    by_range: bool = False,
 ) -> str:
     """Merge ``batch`` into ``table``: per key the row greatest by ``order`` wins.
 
-    With ``bucket_width`` the table is partitioned by ``floor(key / bucket_width)``, otherwise by
-    a hash of the key into ``buckets``; the result is the same either way, only the rewritten
-    share of the table differs. A table keeps the bucketing it was created with.
+    With ``by_range`` the table is partitioned by ``floor(key / width)``, where ``width`` is the key
+    span of the batch that creates the table (kept as a table property). Keys that grow over time
+    then add about one bucket per batch and a batch rewrites only the newest buckets; scattered
+    keys fall into a handful of wide buckets. Otherwise keys are hashed into ``buckets``. The
+    merged rows are the same either way; only the rewritten share of the table differs.
     """
-    if bucket_width:
-        bucket = F.floor(F.col(key) / F.lit(bucket_width)).cast("long")
+    latest = latest_per_key(batch, key, order)
+    ensure_database(spark, table.split(".")[0])
+    exists = spark.catalog.tableExists(table)
+    width = None
+    if by_range:
+        width = _stored_width(spark, table) if exists else None
+        if width is None:
+            span = latest.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+            width = 1 if span["lo"] is None else max(1, int(span["hi"]) - int(span["lo"]) + 1)
+        bucket = F.floor(F.col(key) / F.lit(width)).cast("long")
     else:
         bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("long")
-    incoming = latest_per_key(batch, key, order).withColumn(BUCKET, bucket)
-    ensure_database(spark, table.split(".")[0])
-    if not spark.catalog.tableExists(table):
+    incoming = latest.withColumn(BUCKET, bucket)
+    if not exists:
         write_table(incoming, table, mode="error", partition_by=BUCKET)
+        if width is not None:
+            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{WIDTH_PROPERTY}' = '{width}')")
         return table
     touched = incoming.select(BUCKET).distinct()
-    current = spark.table(table).join(F.broadcast(touched), BUCKET, "left_semi")
+    current = spark.table(table).join(touched, BUCKET, "left_semi")
     merged = latest_per_key(
         current.unionByName(incoming.select(*current.columns)).drop(BUCKET), key, order
     ).withColumn(BUCKET, bucket)
