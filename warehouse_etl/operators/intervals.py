@@ -34,15 +34,25 @@ def bucketed_interval_join(
     end: str,
     keys: Sequence[str],
     bucket_seconds: int = 3600,
+    how: str = "inner",
 ) -> DataFrame:
-    """Pairs of a point row and an interval row with equal ``keys`` and start <= point <= end."""
+    """Pairs of a point row and an interval row with equal ``keys`` and start <= point <= end.
+
+    With ``how="left"`` every point row is kept, with NULL interval columns when nothing matches.
+    """
     keys = list(keys)
     spans = intervals.where(F.col(end) >= F.col(start)).select(
-        "*", _buckets_spanned(F.col(start), F.col(end), bucket_seconds).alias("__b")
+        *[F.col(k).alias(f"__k_{k}") for k in keys],
+        *[c for c in intervals.columns if c not in keys],
+        _buckets_spanned(F.col(start), F.col(end), bucket_seconds).alias("__b_iv"),
     )
     located = points.withColumn("__b", _bucket(F.col(point), bucket_seconds))
-    joined = located.join(spans, keys + ["__b"])
-    return joined.where((F.col(start) <= F.col(point)) & (F.col(point) <= F.col(end))).drop("__b")
+    cond = F.col("__b") == F.col("__b_iv")
+    for k in keys:
+        cond = cond & (F.col(k) == F.col(f"__k_{k}"))
+    cond = cond & (F.col(start) <= F.col(point)) & (F.col(point) <= F.col(end))
+    joined = located.join(spans, cond, how)
+    return joined.drop("__b", "__b_iv", *[f"__k_{k}" for k in keys])
 
 
 def overlapping_pairs(
