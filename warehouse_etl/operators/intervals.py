@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warehouse_etl.operators.runs import ntz_from_micros, ntz_micros, seconds_between
+from warehouse_etl.session import cut_lineage
 
 
 def _bucket(ts: Column, seconds: int) -> Column:
@@ -70,7 +71,8 @@ def overlapping_pairs(
     earlier one is listed under every bucket it spans. Columns: keys, id_a < id_b, overlap_s.
     """
     keys = list(keys)
-    base = intervals.where(F.col(end) > F.col(start)).select(*keys, id_col, start, end)
+    # both sides of the self-join come from one materialized copy of the intervals
+    base = cut_lineage(intervals.where(F.col(end) > F.col(start)).select(*keys, id_col, start, end))
     a = base.select(
         *keys,
         F.col(id_col).alias("a_id"),
@@ -114,6 +116,7 @@ def hourly_concurrency(intervals: DataFrame, *, start: str, end: str) -> DataFra
         end,
         F.explode(F.sequence(_bucket(F.col(start), hour), _bucket(end_excl, hour))).alias("h"),
     ).withColumn("h_start_us", F.col("h") * F.lit(hour * 1_000_000))
+    spanned = cut_lineage(spanned)  # feeds both the per-hour counts and the event sweep
     s_us, e_us = ntz_micros(F.col(start)), ntz_micros(F.col(end))
     per_hour_runs = spanned.groupBy("h").agg(
         F.count(F.lit(1)).alias("runs"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warehouse_etl.operators.runs import ntz_micros
+from warehouse_etl.session import cut_lineage
 
 DAY_US = 24 * 3600 * 1_000_000
 
@@ -36,7 +37,10 @@ def prefix_count_before(
     ``order`` must start with ``ts`` so time slices follow the order.
     """
     keys = list(keys)
-    sliced = df.withColumn("__slice", time_slice(F.col(ts), slice_us)).withColumn("__flag", flag.cast("int"))
+    # the input feeds the per-slice window and the slice totals: materialize it once
+    sliced = cut_lineage(
+        df.withColumn("__slice", time_slice(F.col(ts), slice_us)).withColumn("__flag", flag.cast("int"))
+    )
     within = Window.partitionBy(*keys, "__slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     sliced = sliced.withColumn("__in_slice", F.coalesce(F.sum("__flag").over(within), F.lit(0)))
     totals = sliced.groupBy(*keys, "__slice").agg(F.sum("__flag").alias("__total"))
@@ -65,9 +69,18 @@ def trailing_time_window(
     keys = list(keys)
     t = ntz_micros(F.col(ts))
     base = df.withColumn("__t", t).withColumn("__slice", F.floor(F.col("__t") / F.lit(span_us)).cast("bigint"))
-    own = base.withColumn("__ctx", F.lit(False))
-    context = base.withColumn("__slice", F.col("__slice") + 1).withColumn("__ctx", F.lit(True))
+    # each row once as itself and once as context for the next slice, from a single pass
+    copies = F.explode(
+        F.array(
+            F.struct(F.col("__slice").alias("s"), F.lit(False).alias("ctx")),
+            F.struct((F.col("__slice") + 1).alias("s"), F.lit(True).alias("ctx")),
+        )
+    )
+    both = base.select("*", copies.alias("__copy")).select(
+        *[c for c in base.columns if c != "__slice"],
+        F.col("__copy.s").alias("__slice"),
+        F.col("__copy.ctx").alias("__ctx"),
+    )
     w = Window.partitionBy(*keys, "__slice").orderBy("__t").rangeBetween(-span_us, 0)
-    both = own.unionByName(context)
     out = both.select("*", *[agg.over(w).alias(name) for name, agg in aggregates.items()])
     return out.where(~F.col("__ctx")).drop("__t", "__slice", "__ctx")

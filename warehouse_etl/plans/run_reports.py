@@ -19,7 +19,7 @@ from warehouse_etl.operators.runs import (
 )
 from warehouse_etl.operators.intervals import hourly_concurrency, overlapping_pairs
 from warehouse_etl.operators.ordered import prefix_count_before, trailing_time_window
-from warehouse_etl.session import bounded_broadcast
+from warehouse_etl.session import bounded_broadcast, cut_lineage
 from warehouse_etl.sources.tables import read_table
 
 
@@ -139,8 +139,11 @@ def slowest_runs_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runs_above_job_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of enabled jobs that took longer than their job's mean duration."""
-    runs = run_summary(_log(spark, data_dir)).where(
-        F.col("duration_s").isNotNull() & F.col("job_id").isNotNull()
+    # the run table feeds two branches; materializing it once beats aggregating the log twice
+    runs = cut_lineage(
+        run_summary(_log(spark, data_dir))
+        .where(F.col("duration_s").isNotNull() & F.col("job_id").isNotNull())
+        .select("run_id", "job_id", "duration_s")
     )
     averages = runs.groupBy("job_id").agg(F.avg("duration_s").alias("job_avg_s"))
     enabled = bounded_broadcast(_jobs(spark, data_dir).where("enabled").select("job_id"))
@@ -381,7 +384,11 @@ def upstream_ready_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(ids.withColumnRenamed("job_id", "up_id"), "up_id", "left_semi")
         .distinct()
     )
-    runs = run_summary(_log(spark, data_dir)).join(bounded_broadcast(ids), "job_id", "left_semi")
+    runs = cut_lineage(
+        run_summary(_log(spark, data_dir))
+        .join(bounded_broadcast(ids), "job_id", "left_semi")
+        .select("run_id", "job_id", "run_date", "outcome", "start_ts", "end_ts")
+    )
     first_ok = (
         runs.where((F.col("outcome") == "end") & F.col("end_ts").isNotNull())
         .groupBy(F.col("job_id").alias("up_id"), "run_date")
