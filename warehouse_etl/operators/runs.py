@@ -42,6 +42,12 @@ def ntz_from_micros(us: Column) -> Column:
     return F.timestamp_add("MICROSECOND", us, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
 
 
+def mean_seconds(us: Column | str) -> Column:
+    """Mean of microsecond durations in seconds, from an exact integer sum (order-independent)."""
+    us = F.col(us) if isinstance(us, str) else us
+    return F.sum(us) / F.count(us) / F.lit(1_000_000.0)
+
+
 def log_order() -> Column:
     """Order of log rows within a run: by log time, then log id."""
     return F.struct(F.col("log_ts"), F.col("log_id"))
@@ -52,7 +58,8 @@ def run_summary(log: DataFrame, *, with_log_rows: bool = False) -> DataFrame:
 
     Columns: run_id, job_id, run_date, parent_run_id, job_name (as logged), host (latest non-null),
     has_final, outcome (final status or ``open``), start_ts (least), end_ts, lines_read,
-    lines_written, lines_rejected (from the final row), duration_s, and optionally log_rows.
+    lines_written, lines_rejected (from the final row), duration_s, duration_us (whole
+    microseconds, for exact sums and means), and optionally log_rows.
     """
     status = normalized_status("status")
     order = log_order()
@@ -86,6 +93,7 @@ def run_summary(log: DataFrame, *, with_log_rows: bool = False) -> DataFrame:
         F.col("final.lines_written").alias("lines_written"),
         F.col("final.lines_rejected").alias("lines_rejected"),
         seconds_between(F.col("start_ts"), F.col("final.end_ts")).alias("duration_s"),
+        F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("final.end_ts")).alias("duration_us"),
     ]
     if with_log_rows:
         cols.append("log_rows")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from warehouse_etl.operators.runs import (
     FINAL_STATUSES,
     finished_runs,
+    mean_seconds,
     normalized_status,
     run_summary,
     strip_ws,
@@ -74,7 +75,7 @@ def daily_job_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(out == "error", 1)).alias("failed"),
         F.count(F.when(out == "stop", 1)).alias("stopped"),
         F.count(F.when(out == "open", 1)).alias("open"),
-        F.avg("duration_s").alias("avg_duration_s"),
+        mean_seconds("duration_us").alias("avg_duration_s"),
         F.coalesce(F.sum("lines_written"), F.lit(0)).cast("bigint").alias("rows_written"),
     )
 
@@ -114,12 +115,12 @@ def run_duration_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = run_summary(_log(spark, data_dir)).where(F.col("duration_s").isNotNull())
     week = 7 * 24 * 3600 * 1_000_000
     with_avg = trailing_time_window(
-        runs.select("run_id", "job_id", "run_date", "duration_s", "start_ts"),
+        runs.select("run_id", "job_id", "run_date", "duration_s", "duration_us", "start_ts"),
         keys=["job_id"],
         ts="start_ts",
         span_us=week,
-        aggregates={"avg_7d_s": F.avg("duration_s")},
-    )
+        aggregates={"sum_us": F.sum("duration_us"), "n": F.count("duration_us")},
+    ).withColumn("avg_7d_s", F.col("sum_us") / F.col("n") / F.lit(1_000_000.0))
     daily = Window.partitionBy("job_id", "run_date").orderBy(F.col("duration_s").desc())
     return with_avg.select(
         "run_id", "job_id", "duration_s", "avg_7d_s", F.dense_rank().over(daily).cast("int").alias("day_rank")
@@ -143,9 +144,9 @@ def runs_above_job_average(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = cut_lineage(
         run_summary(_log(spark, data_dir))
         .where(F.col("duration_s").isNotNull() & F.col("job_id").isNotNull())
-        .select("run_id", "job_id", "duration_s")
+        .select("run_id", "job_id", "duration_s", "duration_us")
     )
-    averages = runs.groupBy("job_id").agg(F.avg("duration_s").alias("job_avg_s"))
+    averages = runs.groupBy("job_id").agg(mean_seconds("duration_us").alias("job_avg_s"))
     enabled = bounded_broadcast(_jobs(spark, data_dir).where("enabled").select("job_id"))
     return (
         runs.join(averages, "job_id")
@@ -191,7 +192,7 @@ def host_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.groupBy("host", F.to_date("start_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("runs"),
         F.count("duration_s").alias("finished"),
-        F.coalesce(F.sum("duration_s"), F.lit(0.0)).alias("busy_s"),
+        F.coalesce(F.sum("duration_us") / F.lit(1_000_000.0), F.lit(0.0)).alias("busy_s"),
     )
 
 
@@ -230,14 +231,21 @@ def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("d", _day_number())
     )
     w = Window.partitionBy("job_id").orderBy("d").rangeBetween(-7, -1)
+    # exact integer moments, so mean and deviation do not depend on summation order
+    x = F.col("written").cast("decimal(38,0)")
+    n, s1, s2 = F.count("written").over(w), F.sum(x).over(w), F.sum(x * x).over(w)
     stats = days.select(
+        "job_id", "run_date", "written", n.alias("n_prev"), s1.alias("s1"), s2.alias("s2")
+    ).where(F.col("n_prev") >= 3).select(
         "job_id",
         "run_date",
         "written",
-        F.count("written").over(w).alias("n_prev"),
-        F.avg("written").over(w).alias("mean_prev"),
-        F.stddev_pop("written").over(w).alias("std_prev"),
-    ).where(F.col("n_prev") >= 3)
+        (F.col("s1").cast("double") / F.col("n_prev")).alias("mean_prev"),
+        F.sqrt(
+            (F.col("n_prev") * F.col("s2") - F.col("s1") * F.col("s1")).cast("double")
+            / (F.col("n_prev") * F.col("n_prev")).cast("double")
+        ).alias("std_prev"),
+    )
     z = F.when(F.col("std_prev") != 0, (F.col("written") - F.col("mean_prev")) / F.col("std_prev"))
     return (
         stats.withColumn("z", z)

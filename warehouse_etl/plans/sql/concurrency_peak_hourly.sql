@@ -14,7 +14,8 @@ WITH l AS (
   SELECT la.run_id, la.job_id, la.run_date, la.parent_run_id, la.job_name, h.host,
          f.run_id IS NOT NULL AS has_final, coalesce(f.st, 'open') AS outcome, s.start_ts, f.end_ts,
          f.lines_read, f.lines_written, f.lines_rejected,
-         date_diff('microsecond', s.start_ts, f.end_ts) / 1000000.0 AS duration_s
+         date_diff('microsecond', s.start_ts, f.end_ts) / 1000000.0 AS duration_s,
+         date_diff('microsecond', s.start_ts, f.end_ts) AS duration_us
   FROM latest la JOIN starts s ON s.run_id = la.run_id
   LEFT JOIN fin f ON f.run_id = la.run_id
   LEFT JOIN hosts h ON h.run_id = la.run_id

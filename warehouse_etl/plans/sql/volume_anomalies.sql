@@ -14,7 +14,8 @@ WITH l AS (
   SELECT la.run_id, la.job_id, la.run_date, la.parent_run_id, la.job_name, h.host,
          f.run_id IS NOT NULL AS has_final, coalesce(f.st, 'open') AS outcome, s.start_ts, f.end_ts,
          f.lines_read, f.lines_written, f.lines_rejected,
-         date_diff('microsecond', s.start_ts, f.end_ts) / 1000000.0 AS duration_s
+         date_diff('microsecond', s.start_ts, f.end_ts) / 1000000.0 AS duration_s,
+         date_diff('microsecond', s.start_ts, f.end_ts) AS duration_us
   FROM latest la JOIN starts s ON s.run_id = la.run_id
   LEFT JOIN fin f ON f.run_id = la.run_id
   LEFT JOIN hosts h ON h.run_id = la.run_id
@@ -23,7 +24,8 @@ WITH l AS (
   SELECT job_id, run_date, CAST(coalesce(sum(lines_written), 0) AS BIGINT) AS written FROM runs
   WHERE job_id IS NOT NULL GROUP BY job_id, run_date),
 s AS (
-  SELECT a.job_id, a.run_date, a.written, count(b.written) AS n, avg(b.written) AS mean_prev, stddev_pop(b.written) AS std_prev
+  SELECT a.job_id, a.run_date, a.written, count(b.written) AS n, CAST(sum(b.written) AS DOUBLE) / count(b.written) AS mean_prev,
+    sqrt(CAST(count(b.written) * sum(CAST(b.written AS HUGEINT) * b.written) - sum(CAST(b.written AS HUGEINT)) * sum(CAST(b.written AS HUGEINT)) AS DOUBLE) / CAST(count(b.written) * count(b.written) AS DOUBLE)) AS std_prev
   FROM d a JOIN d b ON a.job_id = b.job_id
    AND CAST(b.run_date AS DATE) BETWEEN CAST(a.run_date AS DATE) - 7 AND CAST(a.run_date AS DATE) - 1
   GROUP BY a.job_id, a.run_date, a.written)

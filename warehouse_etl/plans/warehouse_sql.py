@@ -4,7 +4,8 @@ Each job is a multi-statement script: it exposes the landed order tables as view
 (``$dir$`` is the folder holding them), then filters, joins, aggregates, windows or rewrites
 tables with plain Spark SQL, and returns its last result. They exercise what SQL job authors
 rely on: Catalyst plans the joins, pushes filters into the scans and picks broadcast or
-sort-merge joins by size.
+sort-merge joins by size. Money columns are summed as DECIMAL(18, 2), so totals are exact and do
+not depend on how rows are partitioned.
 """
 
 from __future__ import annotations
@@ -53,16 +54,16 @@ CREATE OR REPLACE TEMPORARY VIEW done_orders AS
   SELECT o_orderkey, o_custkey, o_totalprice FROM orders WHERE o_orderstatus = 'F';
 CREATE OR REPLACE TEMPORARY VIEW building AS
   SELECT c_custkey, c_nationkey FROM customer WHERE c_mktsegment = 'BUILDING';
-SELECT 'inner' AS kind, count(*) AS row_count, sum(o_totalprice) AS revenue
+SELECT 'inner' AS kind, count(*) AS row_count, CAST(sum(CAST(o_totalprice AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
   FROM done_orders o JOIN building c ON o.o_custkey = c.c_custkey
 UNION ALL
-SELECT 'left', count(*), sum(o_totalprice) FROM done_orders o LEFT JOIN building c ON o.o_custkey = c.c_custkey
+SELECT 'left', count(*), CAST(sum(CAST(o_totalprice AS DECIMAL(18, 2))) AS DOUBLE) FROM done_orders o LEFT JOIN building c ON o.o_custkey = c.c_custkey
 UNION ALL
-SELECT 'right', count(*), sum(o_totalprice) FROM done_orders o RIGHT JOIN building c ON o.o_custkey = c.c_custkey
+SELECT 'right', count(*), CAST(sum(CAST(o_totalprice AS DECIMAL(18, 2))) AS DOUBLE) FROM done_orders o RIGHT JOIN building c ON o.o_custkey = c.c_custkey
 UNION ALL
-SELECT 'full', count(*), sum(o_totalprice) FROM done_orders o FULL JOIN building c ON o.o_custkey = c.c_custkey
+SELECT 'full', count(*), CAST(sum(CAST(o_totalprice AS DECIMAL(18, 2))) AS DOUBLE) FROM done_orders o FULL JOIN building c ON o.o_custkey = c.c_custkey
 UNION ALL
-SELECT 'region_nation', count(*), sum(c_acctbal)
+SELECT 'region_nation', count(*), CAST(sum(CAST(c_acctbal AS DECIMAL(18, 2))) AS DOUBLE)
   FROM customer c JOIN nation n ON c.c_nationkey = n.n_nationkey JOIN region r ON n.n_regionkey = r.r_regionkey
   WHERE r.r_name = 'ASIA'
 """
@@ -109,8 +110,8 @@ AGGREGATE = """
 SELECT l_returnflag, l_linestatus,
        count(*) AS lines,
        sum(l_quantity) AS qty,
-       CAST(sum(CAST(l_extendedprice * (1 - l_discount) AS DECIMAL(18, 2))) AS DOUBLE) AS net_revenue,
-       avg(l_discount) AS avg_discount,
+       CAST(sum(CAST(l_extendedprice AS DECIMAL(18, 2)) * (1 - CAST(l_discount AS DECIMAL(18, 2)))) AS DOUBLE) AS net_revenue,
+       CAST(sum(CAST(l_discount AS DECIMAL(18, 2))) AS DOUBLE) / count(l_discount) AS avg_discount,
        count(DISTINCT l_orderkey) AS orders,
        max(l_shipdate) AS last_ship
 FROM lineitem
@@ -126,7 +127,7 @@ def sql_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GROUPING_SETS = """
 SELECT CAST(grouping(o_orderstatus) AS INT) AS g_status, CAST(grouping(o_orderpriority) AS INT) AS g_priority,
-       o_orderstatus, o_orderpriority, count(*) AS orders, sum(o_totalprice) AS revenue
+       o_orderstatus, o_orderpriority, count(*) AS orders, CAST(sum(CAST(o_totalprice AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
 FROM orders
 GROUP BY GROUPING SETS ((o_orderstatus, o_orderpriority), (o_orderstatus), (o_orderpriority), ())
 """
@@ -140,10 +141,12 @@ def sql_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOW = """
 SELECT o_custkey, o_orderkey, o_orderdate,
        row_number() OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey, o_totalprice, o_orderstatus, o_orderpriority) AS order_no,
-       sum(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey, o_totalprice, o_orderstatus, o_orderpriority
-                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total,
-       avg(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey, o_totalprice, o_orderstatus, o_orderpriority
-                               ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS avg_last3,
+       CAST(sum(CAST(o_totalprice AS DECIMAL(18, 2))) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey, o_totalprice, o_orderstatus, o_orderpriority
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS running_total,
+       CAST(sum(CAST(o_totalprice AS DECIMAL(18, 2))) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey, o_totalprice, o_orderstatus, o_orderpriority
+                               ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS DOUBLE)
+         / count(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey, o_totalprice, o_orderstatus, o_orderpriority
+                                     ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS avg_last3,
        count(*) OVER (PARTITION BY o_custkey ORDER BY o_orderdate
                       RANGE BETWEEN INTERVAL 365 DAYS PRECEDING AND CURRENT ROW) AS orders_past_year,
        rank() OVER (PARTITION BY o_custkey ORDER BY o_totalprice DESC NULLS LAST) AS price_rank,
@@ -153,7 +156,7 @@ FROM orders
 
 
 def sql_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranking and analytic functions with row and range frames, per customer."""
+    """Ranking and analytic functions with row and range frames, per customer (money as DECIMAL)."""
     return _run(spark, data_dir, ["orders"], WINDOW)
 
 
