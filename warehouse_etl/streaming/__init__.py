@@ -1,0 +1 @@
+"""Structured Streaming sources and sinks for landing messages and files."""
