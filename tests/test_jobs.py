@@ -77,3 +77,24 @@ def test_hive_jobs_refuse_sessions_without_hive(spark):
         hive_jobs.job_hive_tables(spark, "/nonexistent")
     with pytest.raises(RuntimeError):
         hive_jobs.hive_function_calls(spark, "/nonexistent")
+
+
+def test_execute_runs_records_status_and_failing_step(spark):
+    from warehouse_etl.plans.sql_jobs import execute_runs
+
+    # made-up rendered runs: one succeeds, one fails at its second statement
+    rendered = spark.createDataFrame(
+        [
+            (1, 1, "SET spark.sql.shuffle.partitions=3"),
+            (1, 2, "SELECT 1 AS x"),
+            (2, 1, "SELECT 2 AS y"),
+            (2, 2, "SELECT * FROM no_such_db.no_such_table"),
+            (2, 3, "SELECT 3 AS z"),
+        ],
+        "exec_id bigint, statement_no int, statement string",
+    )
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    got = {r.exec_id: (r.status, r.statements_run, r.failed_step, r.error) for r in execute_runs(spark, rendered).collect()}
+    assert got[1] == (0, 2, None, None)
+    assert got[2][:3] == (1, 1, 2) and got[2][3]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
