@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warehouse_etl.llm.tables import read_table, stored
@@ -35,6 +37,7 @@ NOTICES = (
     ("cc", "this work is licensed under a creative commons attribution license", "creative commons"),
 )
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 RARE_WORDS = 4
 MIN_COVER = 0.5
 PHRASE_SCORE = 0.5
@@ -64,11 +67,9 @@ def licence_scan(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
         postings += [(number, label, base, word, i, start <= i < start + len(needed)) for i, word in enumerate(words)]
     vocabulary = sorted({p[3] for p in postings})
 
-    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    text = F.translate(F.coalesce(F.col(text_column).cast("string"), F.lit("")), upper, lower)
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"))
-
-    present = texts.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, vocabulary)))).alias("word"))
+    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    words_of = lambda t: F.regexp_extract_all(t, F.lit(WORD), F.lit(0))
+    present = docs.select(F.explode(F.array_intersect(words_of(F.lower(text)), F.array(*map(F.lit, vocabulary)))).alias("word"))
     seen = {r["word"]: r["n"] for r in present.groupBy("word").agg(F.count("*").alias("n")).collect()}  # one row per licence word
     rarest = {}
     for number in range(len(entries)):
@@ -82,11 +83,17 @@ def licence_scan(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     totals = table.groupBy("notice").agg(F.sum("weight").alias("total"), F.count_if("needed").alias("phrase_words"))
     table = table.join(totals, "notice")
 
+    # A text without the rarest word of any phrase holds no notice; only the others are cut into words.
+    lookups = {min(phrase.split(), key=lambda w: (seen.get(w, 0), w)) for _, _, phrase, _ in entries}
     indexed = sorted({p[3] for p in index})
-    found = F.transform("words", lambda w, i: F.when(w.isin(indexed), F.struct(w.alias("word"), i.alias("at"))))
+    exact = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    found = F.transform(words_of(exact), lambda w, i: F.when(w.isin(indexed), F.struct(w.alias("word"), i.alias("at"))))
+    possible = reduce(Column.__or__, [F.contains(F.col("folded"), F.lit(w)) for w in sorted(lookups)])
     scanned = stored(
-        texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("long").alias("n_words"),
-                     F.array_compact(found).alias("found")),
+        docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"), F.lower(text).alias("folded")).select(
+            F.monotonically_increasing_id().alias("row"), "doc_id",
+            F.regexp_count("text", F.lit(ANY_CASE_WORD)).cast("long").alias("n_words"), F.when(possible, F.array_compact(found)).alias("found"),
+        ),
         "licence-words",
     )
     agreeing = scanned.select("row", F.inline("found")).join(F.broadcast(table), "word")
