@@ -11,7 +11,7 @@ from warehouse_etl.session import bounded_broadcast
 #: Which words of a short run are hashed (1) and which may differ (0).
 SEEDS = ("111011", "1101101", "10110011")
 MIN_SIMILARITY = 0.8
-WORD = r"[\p{L}\p{N}]+"
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 
 
 def _words(text: str) -> Column:
@@ -36,7 +36,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, *, id_column: str =
                       min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Find benchmark items that stand in a text with some of their words replaced.
 
-    Texts and items are lower-cased and cut into runs of letters and digits. Each seed hashes a few
+    Texts and items are lower-cased and cut into runs of ASCII letters, digits and characters beyond ASCII. Each seed hashes a few
     of the words around a place and ignores the others, so one replaced word does not hide a match.
     Where a text and an item share a hash, the item is laid over the text at that place and counted
     word by word; it is reported if at least ``min_similarity`` of its words agree.

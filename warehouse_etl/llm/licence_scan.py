@@ -36,8 +36,8 @@ NOTICES = (
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc", "this work is licensed under a creative commons attribution license", "creative commons"),
 )
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
+ANY_CASE_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 RARE_WORDS = 4
 MIN_COVER = 0.5
 PHRASE_SCORE = 0.5
