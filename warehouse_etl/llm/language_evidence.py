@@ -146,10 +146,10 @@ def _labelled(docs: DataFrame) -> DataFrame:
     return docs.select("text", F.col("lang").alias("label"))
 
 
-def document_evidence(docs: DataFrame) -> DataFrame:
+def document_evidence(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Documents as evidence: their source is the host, their language tag the declaration."""
     none = F.lit(None).cast("string")
-    return docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.col("lang").alias("declared"), none.alias("suffix"), F.col("source").alias("host"))
+    return docs.select(F.col(id_column).cast("long").alias("id"), "text", F.col("lang").alias("declared"), none.alias("suffix"), F.col("source").alias("host"))
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
@@ -161,8 +161,9 @@ def page_evidence(pages: DataFrame) -> DataFrame:
                         F.nullif(declared, F.lit("")).alias("declared"), F.substring_index(host, ".", -1).alias("suffix"), host.alias("host"))
 
 
-def languages_of_documents(docs: DataFrame) -> DataFrame:
-    found = identify_languages(document_evidence(docs), letter_model(_labelled(docs)))
+def languages_of_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """Languages of ``docs(text, lang, source)``, with letters learned from their own language tags."""
+    found = identify_languages(document_evidence(docs, id_column), letter_model(_labelled(docs)))
     return found.withColumnRenamed("id", "doc_id")
 
 

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warehouse_etl.llm.tables import read_table, stored
+from warehouse_etl.llm.tables import read_table, stored, with_unique_key
 from warehouse_etl.llm.text_batches import split_words, text_slices
 from warehouse_etl.session import bounded_broadcast
 
@@ -225,10 +225,8 @@ def without_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     apart, and repeat each other like any two texts.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    if rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
-        rows = rows.withColumn("doc", F.col("doc_id"))
-    else:
-        rows = stored(rows.withColumn("doc", F.monotonically_increasing_id()), "numbered-texts")
+    rows, key = with_unique_key(rows)
+    rows = rows.select("doc_id", "text", F.col(key).alias("doc"))
     spans = repeated_spans(rows.select("doc", "text"), window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
