@@ -31,9 +31,9 @@ NOTICES = (
             " the following conditions are met", "redistribution and use in source and binary forms"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
             " granted", "for any purpose with or without fee"),
-    ("cc-by", "licensed under cc by 4 0", "cc by 4"),
-    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
+    ("cc-by", "licensed under cc by 4 0", "licensed under cc by 4"),
+    ("cc-by-sa", "licensed under cc by sa 4 0", "licensed under cc by sa"),
+    ("cc-by-nc", "licensed under cc by nc 4 0", "licensed under cc by nc"),
     ("cc", "this work is licensed under a creative commons attribution license", "creative commons"),
 )
 WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
@@ -84,7 +84,8 @@ def licence_scan(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     table = table.join(totals, "notice")
 
     # A text without the rarest word of any phrase holds no notice; only the others are cut into words.
-    lookups = {min(phrase.split(), key=lambda w: (seen.get(w, 0), w)) for _, _, phrase, _ in entries}
+    # Words of a few letters are left out here, as they stand inside many others.
+    lookups = {min(phrase.split(), key=lambda w: (len(w) < 5, seen.get(w, 0), w)) for _, _, phrase, _ in entries}
     indexed = sorted({p[3] for p in index})
     exact = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     found = F.transform(words_of(exact), lambda w, i: F.when(w.isin(indexed), F.struct(w.alias("word"), i.alias("at"))))

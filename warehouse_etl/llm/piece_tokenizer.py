@@ -15,7 +15,7 @@ from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalize
 
 from warehouse_etl.llm.tables import read_table
 from warehouse_etl.llm.text_batches import text_slices
-from warehouse_etl.llm.word_cache import ids_of_parts
+from warehouse_etl.llm.word_cache import PartEncoder
 
 SPACE = "▁"
 _UNIGRAM, _BPE = 1, 2
@@ -86,6 +86,7 @@ def encode_texts(docs: DataFrame, model_file: str, *, id_column: str = "doc_id",
         # an empty word is the marker of a space alone, which an empty text has not
         encode_words = lambda words: [ids if word else [space] for word, ids in zip(words, encode(words), strict=True)]
         space = processor.piece_to_id(SPACE)
+        encode_parts = PartEncoder(encode_words)
         for batch in batches:
             for part in text_slices(batch):
                 texts = part.column("text")
@@ -96,7 +97,7 @@ def encode_texts(docs: DataFrame, model_file: str, *, id_column: str = "doc_id",
                 single = pc.and_(single, pc.greater(pc.binary_length(texts), 0)).to_numpy(zero_copy_only=False)
                 if single.any():
                     words = pc.split_pattern(texts.filter(pa.array(single)), " ")
-                    ids, ends = ids_of_parts(words.flatten(), encode_words)
+                    ids, ends = encode_parts(words.flatten())
                     cuts = ends[np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])]
                     for i, low, high in zip(np.flatnonzero(single), cuts[:-1], cuts[1:], strict=True):
                         found[i] = ids[low:high]

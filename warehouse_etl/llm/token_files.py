@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer
 
 from warehouse_etl.llm.tables import read_table, stored
 from warehouse_etl.llm.text_batches import split_words, text_slices
-from warehouse_etl.llm.word_cache import ids_of_parts
+from warehouse_etl.llm.word_cache import PartEncoder
 from warehouse_etl.session import scratch_path
 
 SEQUENCE_LENGTH = 2048
@@ -89,8 +90,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
     n_sequences, first_token`` (tokens of all parts before). A part is named by the task attempt
     that wrote it, so a repeated task leaves an unlisted file and never a mixed one.
 
-    White space that leaves no token is dropped first, and each distinct word of a slice of texts
-    is encoded once; tokenizers that encode white space get the whole texts.
+    White space that leaves no token is dropped first, and each distinct word
+    is encoded once, in lower case if case leaves no trace either; tokenizers that encode white
+    space get the whole texts.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -102,6 +104,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
         by_word = _separate_words(tokenizer)
         dtype = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encode_parts = PartEncoder(encode)
+        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        any_case = by_word and encode(["The ÉCOLE"]) == encode(["the École"])
         part, out = TaskContext.get().partitionId(), None
         for batch in batches:
             for texts in text_slices(batch):
@@ -114,7 +119,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
                     out, index, n_documents = _SequenceFile(sink, dtype, sequence_length), pa.ipc.new_stream(index_sink, _DOCUMENTS), 0
                 column = texts.column("text")
                 parts, offsets = split_words(column) if by_word else (column, np.arange(len(column) + 1))
-                ids, part_offsets = ids_of_parts(parts, encode)
+                if any_case and not any(pc.any(pc.match_substring(column, t, ignore_case=True)).as_py() for t in special):
+                    parts = pc.ascii_lower(parts)
+                ids, part_offsets = encode_parts(parts)
                 cuts = part_offsets[offsets]
                 starts = out.total + cuts[:-1] + np.arange(len(column))
                 out.add(np.insert(ids, cuts[1:], end_id))

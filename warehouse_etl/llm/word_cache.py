@@ -1,21 +1,44 @@
-"""Tokenizing text by its distinct space-separated parts, each encoded once for a slice of texts."""
+"""Tokenizing text by its separate parts, each distinct part encoded once by a task."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+KNOWN_PARTS = 1 << 19
+
+
+class PartEncoder:
+    """Encodes arrays of text parts and remembers up to about ``KNOWN_PARTS`` of them."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+        self.encode = encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self.parts = pa.array([], pa.string())
+        self.flat, self.ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
 
+    def __call__(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Flat token ids of all ``parts`` and ``len(parts) + 1`` offsets."""
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.string())
+        if len(self.parts) > KNOWN_PARTS:
+            self._forget()
+        new = distinct.filter(pc.invert(pc.is_in(distinct, value_set=self.parts)))
+        found = self.encode(new.to_pylist())
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self.parts = pa.concat_arrays([self.parts, new])
+        self.flat = np.concatenate([self.flat, np.fromiter((i for ids in found for i in ids), np.int64, int(lengths.sum()))])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
 
-def ids_of_parts(parts: pa.Array, encode) -> tuple[np.ndarray, np.ndarray]:
-    """Flat token ids of all ``parts`` and ``len(parts) + 1`` offsets; ``encode`` maps texts to id lists."""
-    coded = parts.dictionary_encode()
-    found = encode(coded.dictionary.to_pylist())
-    lengths = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter((i for ids in found for i in ids), np.int64, int(lengths.sum()))
-    begins = np.cumsum(lengths) - lengths
-    code = coded.indices.to_numpy(zero_copy_only=False)
-    counts = lengths[code]
-    ends = np.cumsum(counts)
-    total = int(ends[-1]) if len(ends) else 0
-    picked = np.repeat(begins[code] - (ends - counts), counts) + np.arange(total)
-    return flat[picked], np.concatenate([[0], ends])
+        places = pc.index_in(distinct, value_set=self.parts).to_numpy(zero_copy_only=False)
+        code = places[coded.indices.to_numpy(zero_copy_only=False)]
+        counts = np.diff(self.ends)[code]
+        ends = np.cumsum(counts)
+        total = int(ends[-1]) if len(ends) else 0
+        picked = np.repeat(self.ends[code] - (ends - counts), counts) + np.arange(total)
+        return self.flat[picked], np.concatenate([[0], ends])
