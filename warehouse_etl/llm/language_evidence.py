@@ -30,18 +30,19 @@ HOST_WEIGHT = 20.0
 MIN_CONFIDENCE = 0.5
 
 
-def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed three-byte groups of the letters of all texts, and each text's first group.
+def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed three-byte groups of the letters of all texts, each text's first group, and whether it has letters.
 
     ASCII letters are lower-cased; every run of other ASCII characters is one space.
     """
     strings = pc.fill_null(pc.replace_substring_regex(pc.utf8_lower(texts), "[\\x00-\\x60\\x7B-\\x7F]+", " "), " ")
+    letters = pc.greater(pc.binary_length(pc.ascii_trim(strings, " ")), 0).to_numpy(zero_copy_only=False)
     strings = pc.binary_join_element_wise("", strings, "  ", " ")
     sizes = pc.binary_length(strings).to_numpy(zero_copy_only=False).astype(np.int64)
     data = np.frombuffer(b"".join(strings.cast(pa.binary()).to_pylist()), np.uint8).astype(np.uint32)
     groups = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
     hashed = (groups * np.uint32(0x9E3779B1)) >> np.uint32(32 - 14)
-    return hashed, np.concatenate([[0], np.cumsum(sizes)])[:-1]
+    return hashed, np.concatenate([[0], np.cumsum(sizes)])[:-1], letters
 
 
 def letter_model(labelled: DataFrame, languages: tuple[str, ...] = LANGUAGES, rows_per_language: int = TRAINING_ROWS) -> np.ndarray:
@@ -56,7 +57,7 @@ def letter_model(labelled: DataFrame, languages: tuple[str, ...] = LANGUAGES, ro
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                codes, _ = _codes(part.column("text"))
+                codes, _, _ = _codes(part.column("text"))
                 sums = np.bincount(codes, minlength=CODES)
                 seen = np.flatnonzero(sums)
                 yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(sums[seen], pa.int64())], ["code", "n"])
@@ -80,15 +81,15 @@ def identify_languages(rows: DataFrame, model: np.ndarray, *, languages: tuple[s
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                codes, first = _codes(part.column("text"))
+                codes, first, letters = _codes(part.column("text"))
                 sizes = np.diff(np.append(first, len(codes) + 2))
                 sums = np.stack([np.add.reduceat(model[:, k][codes], first) for k in range(len(languages))], axis=1)
                 sums -= sums.max(1, keepdims=True)
                 sums *= np.minimum(1, TEXT_WEIGHT / sizes)[:, None]
-                sums[sizes <= 4] = 0  # a space and its padding
+                sums[~letters] = 0
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in ("id", "declared", "suffix", "host")]
-                    + [pa.array(sizes > 4), pa.array(sums.astype(np.float64).tolist(), pa.list_(pa.float64()))],
+                    + [pa.array(letters), pa.array(sums.astype(np.float64).tolist(), pa.list_(pa.float64()))],
                     ["id", "declared", "suffix", "host", "letters", "likelihood"],
                 )
 

@@ -100,6 +100,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
     ordered = with_ties.repartitionByRange(int(size // FILE_TEXT_BYTES) + 1, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of an executor already use its cores
         tokenizer = Tokenizer.from_file(tokenizer_file)
         by_word = _separate_words(tokenizer)
         dtype = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
