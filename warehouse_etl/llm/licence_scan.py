@@ -73,7 +73,7 @@ def licence_scan(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     seen = {r["word"]: r["n"] for r in present.groupBy("word").agg(F.count("*").alias("n")).collect()}  # one row per licence word
     rarest = {}
     for number in range(len(entries)):
-        words = {p[3] for p in postings if p[0] == number}
+        words = {p[3] for p in postings if p[0] == number} & seen.keys()
         rarest[number] = set(sorted(words, key=lambda w: (seen.get(w, 0), w))[:RARE_WORDS])
     index = [p for p in postings if p[5] or p[3] in rarest[p[0]]]
     table = spark.createDataFrame(index, "notice int, label string, base boolean, word string, offset int, needed boolean")
