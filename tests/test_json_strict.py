@@ -37,3 +37,19 @@ def test_json_type_names(spark):
     df = spark.createDataFrame([(v,) for v in vals], "s string")
     got = [r.t for r in df.select(J.json_type(J.parse_strict(df.s)).alias("t")).collect()]
     assert got == ["integer", "float", "float", "integer", "string", "boolean", "null", "object", "array"]
+
+
+def test_only_whole_values_parse(spark):
+    good = ['{"a":1}', ' [1, 2] ', 'null', '"text"', '-1.5e3']
+    bad = ['{"a":1}] junk', '{"a":1}]', '{"a":1},{"b":2}', '{"a":1},"~end~"', '{"a":1} x', '', ' ', '{"a":1', None]
+    df = spark.createDataFrame([(s,) for s in good + bad], "s string").coalesce(1)
+    parsed = [r.p is not None for r in df.select(J.json_type(J.parse_strict(df.s)).alias("p")).collect()]
+    assert parsed == [True] * len(good) + [False] * len(bad)
+
+
+def test_a_line_break_is_not_part_of_a_number_or_date(spark):
+    from warehouse_etl.plans.landed_text import _number
+
+    df = spark.createDataFrame([("12", "2026-03-01"), ("12\r", "2026-03-01\n"), ("-3", "2026-02-30")], "n string, d string").coalesce(1)
+    found = df.select(_number(df.n, "int").alias("n"), J.real_date(df.d).alias("d")).collect()
+    assert [(r.n, r.d and str(r.d)) for r in found] == [(12, "2026-03-01"), (None, None), (-3, None)]

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from warehouse_etl.operators.upsert import BUCKET, upsert_latest
 from warehouse_etl.session import start_empty
 
@@ -48,3 +50,28 @@ def test_laws_and_bucket_counts(spark):
     upsert_latest(spark, s, spark.createDataFrame(scattered[250:], SCHEMA), key="k", order=["t", "v"], by_range=True)
     assert spark.table(s).count() == 500
     assert spark.table(s).select(BUCKET).distinct().count() <= 4
+
+
+def test_a_stop_while_the_table_is_made_leaves_one_row_per_key(spark, monkeypatch):
+    from warehouse_etl.operators import upsert
+
+    table = start_empty(spark, "ups.stopped")
+    first, more = _rows(range(100), 1), _rows(range(50, 300), 2)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(upsert, "overwrite_partitions", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            upsert_latest(spark, table, spark.createDataFrame(first, SCHEMA), key="k", order=["t", "v"], by_range=True)
+    for batch in (more, first, first):
+        upsert_latest(spark, table, spark.createDataFrame(batch, SCHEMA), key="k", order=["t", "v"], by_range=True)
+    assert _final(spark, table) == _expected(first + more)
+
+
+def test_range_buckets_of_another_table_are_refused(spark):
+    table = start_empty(spark, "ups.foreign")
+    spark.createDataFrame([(1, 1, "a", 0)], SCHEMA + f", {BUCKET} bigint").write.partitionBy(BUCKET).saveAsTable(table)
+    with pytest.raises(ValueError, match="range buckets are unknown"):
+        upsert_latest(spark, table, spark.createDataFrame([(2, 1, "b")], SCHEMA), key="k", order=["t", "v"], by_range=True)

@@ -175,12 +175,14 @@ def run_job(
     *,
     args: Mapping[str, object] | None = None,
     show: bool = False,
+    consume: bool = False,
     check: bool = True,
 ) -> JobResult:
     """Run a job's statements in order on ``spark``, stopping at the first failing one.
 
     DDL and DML run at once; queries come back as lazy DataFrames in ``JobResult.results``. With
-    ``show=True`` the first 20 rows of each query are printed untruncated. A failure raises
+    ``show=True`` the first 20 rows of each query are printed untruncated; with ``consume=True``
+    every query is run to its last row, so that one failing on its data fails its step. A failure raises
     :class:`JobFailed` unless ``check=False``, which returns status 1 instead; earlier steps'
     writes stay either way.
     """
@@ -194,6 +196,8 @@ def run_job(
             returned = df if keyword in RESULT_KEYWORDS else None
             if show and keyword in SHOWN_KEYWORDS:
                 df.show(20, truncate=False)
+            if consume and returned is not None:
+                returned.write.format("noop").mode("overwrite").save()
         except (PySparkException, Py4JJavaError) as exc:
             result.status = 1
             result.failed_step = step

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warehouse_etl.operators.tables import overwrite_partitions, write_table
+from warehouse_etl.operators.tables import overwrite_partitions
 from warehouse_etl.session import cut_lineage, ensure_database
 
 BUCKET = "key_bucket"
@@ -28,6 +28,7 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
 
 
 WIDTH_PROPERTY = "key_bucket_width"
+MAX_LISTED_BUCKETS = 1000
 
 
 def _stored_width(spark: SparkSession, table: str) -> int | None:
@@ -60,6 +61,8 @@ def upsert_latest(
     width = None
     if by_range:
         width = _stored_width(spark, table) if exists else None
+        if exists and width is None:
+            raise ValueError(f"table {table} has no {WIDTH_PROPERTY} property, so its range buckets are unknown")
         if width is None:
             span = latest.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
             width = 1 if span["lo"] is None else max(1, int(span["hi"]) - int(span["lo"]) + 1)
@@ -68,12 +71,16 @@ def upsert_latest(
         bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("long")
     incoming = latest.withColumn(BUCKET, bucket)
     if not exists:
-        write_table(incoming, table, mode="error", partition_by=BUCKET)
-        if width is not None:
-            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{WIDTH_PROPERTY}' = '{width}')")
-        return table
-    touched = incoming.select(BUCKET).distinct()
-    current = spark.table(table).join(touched, BUCKET, "left_semi")
+        # The width is stored as the empty table is made, so no stop can separate it from the rows.
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in incoming.schema)
+        properties = f"TBLPROPERTIES ('{WIDTH_PROPERTY}' = '{width}')" if width is not None else ""
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (`{BUCKET}`) {properties}")
+    incoming = cut_lineage(incoming)
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().limit(MAX_LISTED_BUCKETS + 1).collect()]
+    if len(touched) <= MAX_LISTED_BUCKETS:
+        current = spark.table(table).where(F.col(BUCKET).isin(touched))  # only these partitions are read
+    else:
+        current = spark.table(table).join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi")
     merged = latest_per_key(
         current.unionByName(incoming.select(*current.columns)).drop(BUCKET), key, order
     ).withColumn(BUCKET, bucket)

@@ -36,12 +36,12 @@ def step_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def _number(text: Column, sql_type: str) -> Column:
     """Optional '-' and ASCII digits within range, after removing surrounding spaces; else NULL."""
     s = F.trim(text)
-    return F.when(s.rlike("^-?[0-9]+$"), s.try_cast(sql_type))
+    return F.when(s.rlike(r"^-?[0-9]+\z"), s.try_cast(sql_type))
 
 
 def _local_timestamp(text: Column) -> Column:
     return F.when(
-        text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), text.try_cast("timestamp_ntz")
+        text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"), text.try_cast("timestamp_ntz")
     )
 
 

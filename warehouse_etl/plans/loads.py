@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from warehouse_etl.sources.ingest import CORRUPT, ingest_json, ingest_text_files, typed_json
-from warehouse_etl.streaming.landing import land_stream
+from warehouse_etl.streaming.landing import ANY_AGE, land_stream
 
 RUN_EVENTS_SCHEMA = (
     "event_id bigint, run_id bigint, job string, event string, ts string, host string, msg string, "
@@ -37,7 +37,7 @@ def load_step_logs(spark: SparkSession, path: str, table: str = "ods.step_log")
 
 def incremental_run_events(spark: SparkSession, landing: str, output: str, checkpoint: str) -> None:
     """Load the run-event files that arrived since the last run into the dt-partitioned folder."""
-    lines = spark.readStream.option("lineSep", "\n").text(landing)
+    lines = spark.readStream.options(**ANY_AGE).option("lineSep", "\n").text(landing)
     typed = typed_json(lines, StructType.fromDDL(RUN_EVENTS_SCHEMA)).select(*RUN_EVENTS_COLUMNS)
     query = land_stream(typed, output, checkpoint, available_now=True, partition_by=["dt"])
     query.awaitTermination()

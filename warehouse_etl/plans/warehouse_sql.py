@@ -98,11 +98,16 @@ FROM lineitem l JOIN orders o
   ON l.l_orderkey = o.o_orderkey
  AND l.l_shipdate BETWEEN o.o_orderdate AND o.o_orderdate + INTERVAL 120 DAYS
 GROUP BY o.o_orderpriority
+UNION ALL
+SELECT band, count(*), NULL
+FROM orders JOIN VALUES ('small', 0, 50000), ('medium', 50000, 200000), ('large', 200000, 1e12) AS bands(band, low, high)
+  ON o_totalprice >= low AND o_totalprice < high
+GROUP BY band
 """
 
 
 def sql_join_theta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An interval join: order lines shipped within a window after their order date."""
+    """Joins without or beyond equality: lines shipped within a window of their order, and orders by price band."""
     return _run(spark, data_dir, ["lineitem", "orders"], JOIN_THETA)
 
 
@@ -272,7 +277,7 @@ CREATE TABLE $db$.orders_by_status (o_orderkey BIGINT, o_totalprice DOUBLE, o_or
 INSERT INTO $db$.orders_by_status PARTITION (o_orderstatus = 'F')
   SELECT o_orderkey, o_totalprice, o_orderpriority FROM orders WHERE o_orderstatus = 'F';
 INSERT INTO $db$.orders_by_status
-  SELECT o_orderkey, o_totalprice, o_orderpriority, o_orderstatus FROM orders WHERE o_orderstatus <> 'F';
+  SELECT o_orderkey, o_totalprice, o_orderpriority, o_orderstatus FROM orders WHERE o_orderstatus IS DISTINCT FROM 'F';
 INSERT OVERWRITE $db$.orders_by_status PARTITION (o_orderstatus = 'P')
   SELECT o_orderkey, o_totalprice, o_orderpriority FROM orders WHERE o_orderstatus = 'P' AND o_orderpriority = '1-URGENT';
 CREATE TABLE $db$.urgent_orders (o_orderkey BIGINT) USING parquet;
