@@ -64,6 +64,11 @@ def _words_stand_alone(model: sentencepiece_model_pb2.ModelProto) -> bool:
     return plain and not any(SPACE in p.piece.lstrip(SPACE) for p in model.pieces)
 
 
+def _lists(ids: list[np.ndarray | list[int]]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int32)))
+
+
 def encode_texts(docs: DataFrame, model_file: str, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode every text and check the ids against the model.
 
@@ -108,7 +113,7 @@ def encode_texts(docs: DataFrame, model_file: str, *, id_column: str = "doc_id",
                 same = [len(a) == len(b) and bool((a == np.array(b, np.int64)).all()) for a, b in zip(found, expected, strict=True)]
                 decoded = tokenizer.decode_batch(expected, skip_special_tokens=False)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), texts, pa.array([a if ok else b for a, b, ok in zip(found, expected, same, strict=True)], pa.list_(pa.int32())), pa.array(same),
+                    [part.column("doc_id"), texts, _lists([a if ok else b for a, b, ok in zip(found, expected, same, strict=True)]), pa.array(same),
                      pa.array([a == b for a, b in zip(decoded, strings, strict=True)])],
                     ["doc_id", "text", "ids", "same_ids", "round_trip"],
                 )

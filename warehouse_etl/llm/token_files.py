@@ -32,6 +32,7 @@ from warehouse_etl.session import scratch_path
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 FILE_TEXT_BYTES = 32 << 20
+SLICE_BYTES = 8 << 20
 _DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
@@ -107,10 +108,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
         encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         encode_parts = PartEncoder(encode)
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        any_case = by_word and encode(["The ÉCOLE"]) == encode(["the École"])
+        # Texts without the signs that special tokens start with cannot hold one in any case.
+        signs = {re.match("[^A-Za-z]*", token)[0] for token in special}
+        any_case = by_word and "" not in signs and encode(["The ÉCOLE"]) == encode(["the École"])
         part, out = TaskContext.get().partitionId(), None
         for batch in batches:
-            for texts in text_slices(batch):
+            for texts in text_slices(batch, max_bytes=SLICE_BYTES):
                 if out is None:
                     files, path = _files(folder)
                     files.create_dir(path, recursive=True)
@@ -120,7 +123,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
                     out, index, n_documents = _SequenceFile(sink, dtype, sequence_length), pa.ipc.new_stream(index_sink, _DOCUMENTS), 0
                 column = texts.column("text")
                 parts, offsets = split_words(column) if by_word else (column, np.arange(len(column) + 1))
-                if any_case and not any(pc.any(pc.match_substring(column, t, ignore_case=True)).as_py() for t in special):
+                if any_case and not any(pc.any(pc.match_substring(column, s)).as_py() for s in signs):
                     parts = pc.ascii_lower(parts)
                 ids, part_offsets = encode_parts(parts)
                 cuts = part_offsets[offsets]

@@ -28,14 +28,17 @@ class PartEncoder:
         distinct = coded.dictionary.cast(pa.string())
         if len(self.parts) > KNOWN_PARTS:
             self._forget()
-        new = distinct.filter(pc.invert(pc.is_in(distinct, value_set=self.parts)))
+        places = pc.index_in(distinct, value_set=self.parts)
+        unknown = pc.is_null(places)
+        new = distinct.filter(unknown)
+        places = pc.fill_null(places, 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        places[unknown.to_numpy(zero_copy_only=False)] = len(self.parts) + np.arange(len(new))
         found = self.encode(new.to_pylist())
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self.parts = pa.concat_arrays([self.parts, new])
         self.flat = np.concatenate([self.flat, np.fromiter((i for ids in found for i in ids), np.int64, int(lengths.sum()))])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
 
-        places = pc.index_in(distinct, value_set=self.parts).to_numpy(zero_copy_only=False)
         code = places[coded.indices.to_numpy(zero_copy_only=False)]
         counts = np.diff(self.ends)[code]
         ends = np.cumsum(counts)
