@@ -158,7 +158,7 @@ def _typed_ok(kind, v):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_strict_json_load_matches_python(spark, sf, tmp_path):
-    from warehouse_etl.session import start_empty
+    from warehouse_etl.session import target_table
     from warehouse_etl.plans.loads import RUN_EVENTS_COLUMNS, load_run_events
 
     d = data_dir(sf)
@@ -180,7 +180,7 @@ def test_strict_json_load_matches_python(spark, sf, tmp_path):
                                       for k in RUN_EVENTS_COLUMNS if k != "_corrupt_record") + (None,))
             else:
                 expected.append((None,) * 10 + (line,))
-    table = start_empty(spark, f"jsonload.events_{sf.replace('.', '_')}")
+    table = target_table(spark, None, f"jsonload.events_{sf.replace('.', '_')}")
     got_rows = load_run_events(spark, str(tmp_path), table).collect()
     got = [tuple(r[k] if k != "tags" else (tuple(r["tags"]) if r["tags"] is not None else None)
                  for k in RUN_EVENTS_COLUMNS if k != "_corrupt_record") + (r["_corrupt_record"],) for r in got_rows]

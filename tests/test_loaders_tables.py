@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from warehouse_etl.operators.tables import check_target, overwrite_partitions, write_table
-from warehouse_etl.session import start_empty
+from warehouse_etl.session import target_table
 from warehouse_etl.sources.ingest import LoadFailed, ingest, ingest_json, ingest_text, ingest_text_files
 
 
@@ -17,7 +17,7 @@ def test_json_permissive_load_keeps_bad_lines(spark, tmp_path):
     _write(tmp_path / "a.json",
            '{"id": 1, "amount": 2, "paid": true, "tags": ["a", "b"], "buyer": {"city": "北京"}, "dt": "2024-01-01"}\n'
            '{"id": 2, "amount": 2.5, "tags": [], "buyer": null, "dt": "2024-01-02"}\n{bad\n')
-    table = start_empty(spark, "fx.json_load")
+    table = target_table(spark, None, "fx.json_load")
     ingest_json(spark, str(tmp_path), table)
     df = spark.table(table)
     assert dict(df.dtypes)["amount"] == "double" and dict(df.dtypes)["buyer"] == "struct<city:string>"
@@ -30,11 +30,11 @@ def test_json_dispatch_paths_and_errors(spark, tmp_path):
     empty.mkdir()
     _write(empty / "e.json", "")
     with pytest.raises(LoadFailed):
-        ingest_json(spark, str(empty), start_empty(spark, "fx.empty"))
+        ingest_json(spark, str(empty), target_table(spark, None, "fx.empty"))
     data = tmp_path / "data"
     data.mkdir()
     _write(data / "a.json", '{"id": 1}\n{"id": 2}\n')
-    a, b = start_empty(spark, "fx.by_json"), start_empty(spark, "fx.by_uri")
+    a, b = target_table(spark, None, "fx.by_json"), target_table(spark, None, "fx.by_uri")
     ingest(spark, str(data), a, kind="JSON")
     ingest(spark, "file://" + str(data), b, kind="jsonfile")
     assert spark.table(a).count() == spark.table(b).count() == 2
@@ -53,7 +53,7 @@ def test_target_checked_before_reading(spark, bad):
 def test_text_load_keeps_text_as_is(spark, tmp_path):
     # made-up lines: quotes, \N, spaces and Chinese text stay as written
     _write(tmp_path / "a.tsv", '001\tapple\t2024-01-01\n2\t\t\n3\t"pear\t\\N\n4\t 梨 \tx\r\n')
-    table = start_empty(spark, "fx.text")
+    table = target_table(spark, None, "fx.text")
     ingest_text(spark, str(tmp_path), table)
     rows = sorted(tuple(r) for r in spark.table(table).collect())
     assert rows == [("001", "apple", "2024-01-01"), ("2", "", ""), ("3", '"pear', "\\N"), ("4", " 梨 ", "x")]
@@ -65,7 +65,7 @@ def test_text_load_fails_on_other_width_and_writes_nothing(spark, tmp_path):
     bad.mkdir()
     _write(good / "a.tsv", "1\tx\n")
     _write(bad / "b.tsv", "1\tx\n2\tx\ty\n")
-    table = start_empty(spark, "fx.width")
+    table = target_table(spark, None, "fx.width")
     ingest_text(spark, str(good), table, width=2)
     with pytest.raises(LoadFailed):
         ingest_text(spark, str(bad), table, width=2)
@@ -74,7 +74,7 @@ def test_text_load_fails_on_other_width_and_writes_nothing(spark, tmp_path):
     both.mkdir()
     _write(both / "a.tsv", "1\tx\n\n")
     _write(both / "b.tsv", "3\ty\n4\tz\n")
-    table2 = start_empty(spark, "fx.files")
+    table2 = target_table(spark, None, "fx.files")
     failed = ingest_text_files(spark, str(both), table2, width=2).collect()
     assert [r.file.endswith("a.tsv") for r in failed] == [True]
     assert sorted(r._1 for r in spark.table(table2).collect()) == ["3", "4"]
@@ -86,13 +86,13 @@ def _base(spark):
 
 def test_write_modes(spark):
     incoming = spark.createDataFrame([(3, "c", "d2")], "id bigint, note string, dt string")
-    t = start_empty(spark, "fx.modes")
+    t = target_table(spark, None, "fx.modes")
     write_table(_base(spark), t, partition_by="dt")
     write_table(incoming.select("note", "dt", "id"), t, partition_by="dt")
     assert sorted(r.id for r in spark.table(t).collect()) == [1, 2, 3]
     write_table(incoming, t, mode="overwrite", partition_by="dt")
     assert [r.id for r in spark.table(t).collect()] == [3]
-    t2 = start_empty(spark, "fx.modes2")
+    t2 = target_table(spark, None, "fx.modes2")
     write_table(_base(spark), t2, partition_by="dt")
     write_table(incoming, t2, mode="ignore", partition_by="dt")
     assert sorted(r.id for r in spark.table(t2).collect()) == [1, 2]
@@ -103,7 +103,7 @@ def test_write_modes(spark):
 
 
 def test_mismatched_appends_fail_and_leave_table(spark):
-    t = start_empty(spark, "fx.strict")
+    t = target_table(spark, None, "fx.strict")
     write_table(_base(spark), t, partition_by="dt")
     incoming = spark.createDataFrame([(3, "c", "d2")], "id bigint, note string, dt string")
     with pytest.raises(Exception):
@@ -116,7 +116,7 @@ def test_mismatched_appends_fail_and_leave_table(spark):
 
 
 def test_ignore_mode_creates_an_absent_table(spark):
-    t = start_empty(spark, "fx.ignore_new")
+    t = target_table(spark, None, "fx.ignore_new")
     write_table(_base(spark), t, mode="IGNORE", partition_by="dt")
     assert sorted(r.id for r in spark.table(t).collect()) == [1, 2]
     with pytest.raises(ValueError):

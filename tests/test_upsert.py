@@ -5,7 +5,7 @@ import random
 import pytest
 
 from warehouse_etl.operators.upsert import BUCKET, upsert_latest
-from warehouse_etl.session import start_empty
+from warehouse_etl.session import target_table
 
 SCHEMA = "k bigint, t bigint, v string"
 
@@ -32,20 +32,20 @@ def test_laws_and_bucket_counts(spark):
     batches = [_rows(range(i * 40, i * 40 + 50), i) for i in range(4)]  # growing keys, overlapping batches
     everything = [r for b in batches for r in b]
     for by_range in (True, False):
-        a = start_empty(spark, f"ups.a_{int(by_range)}")
+        a = target_table(spark, None, f"ups.a_{int(by_range)}")
         for b in batches:
             upsert_latest(spark, a, spark.createDataFrame(b, SCHEMA), key="k", order=["t", "v"], by_range=by_range)
         assert _final(spark, a) == _expected(everything)
         upsert_latest(spark, a, spark.createDataFrame(batches[1] + batches[1], SCHEMA), key="k", order=["t", "v"], by_range=by_range)
         assert _final(spark, a) == _expected(everything)
-        c = start_empty(spark, f"ups.c_{int(by_range)}")
+        c = target_table(spark, None, f"ups.c_{int(by_range)}")
         for b in reversed(batches):
             upsert_latest(spark, c, spark.createDataFrame(b, SCHEMA), key="k", order=["t", "v"], by_range=by_range)
         assert _final(spark, c) == _expected(everything)
     grow = spark.table("ups.a_1").select(BUCKET).distinct().count()
     assert grow <= len(batches) + 1
     scattered = [(rnd.getrandbits(62), 1, "x") for _ in range(500)]
-    s = start_empty(spark, "ups.scattered")
+    s = target_table(spark, None, "ups.scattered")
     upsert_latest(spark, s, spark.createDataFrame(scattered[:250], SCHEMA), key="k", order=["t", "v"], by_range=True)
     upsert_latest(spark, s, spark.createDataFrame(scattered[250:], SCHEMA), key="k", order=["t", "v"], by_range=True)
     assert spark.table(s).count() == 500
@@ -55,7 +55,7 @@ def test_laws_and_bucket_counts(spark):
 def test_a_stop_while_the_table_is_made_leaves_one_row_per_key(spark, monkeypatch):
     from warehouse_etl.operators import upsert
 
-    table = start_empty(spark, "ups.stopped")
+    table = target_table(spark, None, "ups.stopped")
     first, more = _rows(range(100), 1), _rows(range(50, 300), 2)
 
     def stop(*_):
@@ -71,7 +71,7 @@ def test_a_stop_while_the_table_is_made_leaves_one_row_per_key(spark, monkeypatc
 
 
 def test_range_buckets_of_another_table_are_refused(spark):
-    table = start_empty(spark, "ups.foreign")
+    table = target_table(spark, None, "ups.foreign")
     spark.createDataFrame([(1, 1, "a", 0)], SCHEMA + f", {BUCKET} bigint").write.partitionBy(BUCKET).saveAsTable(table)
     with pytest.raises(ValueError, match="range buckets are unknown"):
         upsert_latest(spark, table, spark.createDataFrame([(2, 1, "b")], SCHEMA), key="k", order=["t", "v"], by_range=True)

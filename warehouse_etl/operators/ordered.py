@@ -60,9 +60,12 @@ def trailing_time_window(
     ts: str,
     span_us: int,
     aggregates: dict[str, Column],
+    shorter_spans: dict[str, int] | None = None,
 ) -> DataFrame:
     """Add aggregates over rows of the same key with time in [ts - span, ts] (both ends included).
 
+    ``shorter_spans`` names aggregates that look back less far than ``span_us``.
+
     Rows are sliced into windows of width ``span`` and each row is also copied, as context only,
     into the next slice; a range window per (key, slice) then sees every row its frame needs.
     """
@@ -81,6 +84,7 @@ def trailing_time_window(
         F.col("__copy.s").alias("__slice"),
         F.col("__copy.ctx").alias("__ctx"),
     )
-    w = Window.partitionBy(*keys, "__slice").orderBy("__t").rangeBetween(-span_us, 0)
-    out = both.select("*", *[agg.over(w).alias(name) for name, agg in aggregates.items()])
+    w = Window.partitionBy(*keys, "__slice").orderBy("__t")
+    spans = dict.fromkeys(aggregates, span_us) | (shorter_spans or {})
+    out = both.select("*", *[agg.over(w.rangeBetween(-spans[name], 0)).alias(name) for name, agg in aggregates.items()])
     return out.where(~F.col("__ctx")).drop("__t", "__slice", "__ctx")

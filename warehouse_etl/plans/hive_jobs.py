@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warehouse_etl.operators.jobs import run_job
-from warehouse_etl.session import scratch_path, start_empty
+from warehouse_etl.session import scratch_path, target_database
 from warehouse_etl.sources.tables import read_table
 
 
@@ -32,16 +32,15 @@ SELECT run_date, count(*) AS log_rows, count(DISTINCT run_id) AS runs FROM $db$.
 """
 
 
-def job_hive_tables(spark: SparkSession, data_dir: str, db: str = "hive_ods") -> DataFrame:
+def job_hive_tables(spark: SparkSession, data_dir: str, db: str | None = None) -> DataFrame:
     """Stage the run log as tab-separated text, LOAD DATA it into a Hive text table, then copy it
     into a partitioned ORC table with a dynamic-partition insert, and count rows per day."""
     require_hive(spark)
     staged = scratch_path(spark, "hive-staged")
     read_table(spark, data_dir, "run_log").select(
-        F.concat_ws("\t", "log_id", "run_id", "status", "run_date")
+        F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("\\N")) for c in ("log_id", "run_id", "status", "run_date")])
     ).write.text(staged)
-    for t in ("run_log_text", "run_log_orc"):
-        start_empty(spark, f"{db}.{t}")
+    db = target_database(spark, db, "hive_ods")
     return run_job(spark, HIVE_TABLE_JOB, {"db": db, "staged": staged}).results[-1]
 
 

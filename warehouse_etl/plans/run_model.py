@@ -1,9 +1,10 @@
 """Predict whether a run will end in error, and score the runs that are still open.
 
-Features per run: its job, its host, the hour it started, and its job's recent history (share of
-errors among the job's other finished runs of the previous seven days, and failures in the last
-day). A
-logistic regression is trained with Spark ML on finished runs; everything stays distributed.
+Features per run: its job with layer and kind, its host, the hour it started, and its job's recent
+history (share of errors among the runs that ended in the seven days before this run started, and
+failures among those of the last day). Runs that were still going at that moment do not count, so
+a run is judged by what was known when it started. A logistic regression is trained with Spark ML
+on finished runs; everything stays distributed.
 """
 
 from __future__ import annotations
@@ -17,52 +18,50 @@ from pyspark.sql import functions as F
 
 from warehouse_etl.operators.ordered import trailing_time_window
 from warehouse_etl.operators.runs import run_summary
+from warehouse_etl.session import bounded_broadcast, cut_lineage
 from warehouse_etl.sources.tables import read_table
 
 DAY_US = 24 * 3600 * 1_000_000
+CATEGORIES = ("job", "host", "layer", "kind")
 
 
-def run_features(log: DataFrame) -> DataFrame:
+def run_features(log: DataFrame, jobs: DataFrame) -> DataFrame:
     """One row per run with its features and, for finished runs, the label (1 = error).
 
-    History features count the job's other finished runs that started in the seven days (and the
-    one day) up to this run's start; they come from week-sliced windows, so a busy job's history
-    is never one window partition.
+    Every run is two moments: its start, when the history is read, and just after its end, when
+    its outcome joins the history. One pass over week-sliced windows serves both spans.
     """
-    runs = run_summary(log)
-    finished = (F.col("outcome") != "open").cast("int")
-    failed = (F.col("outcome") == "error").cast("int")
-    base = runs.select(
-        "run_id", "job_id", "host", "outcome", "start_ts",
-        finished.alias("fin"), failed.alias("err"),
+    error = (F.col("outcome") == "error").cast("int")
+    finished = (F.col("outcome") != "open") & F.col("end_ts").isNotNull()
+    just_after_end = F.timestamp_add("MICROSECOND", F.lit(1), F.col("end_ts"))
+    start = F.struct(F.col("start_ts").alias("at"), F.lit(0).alias("ended"), F.lit(0).alias("failed"))
+    end = F.struct(just_after_end.alias("at"), F.lit(1).alias("ended"), error.alias("failed"))
+    moments = run_summary(log).select(
+        "run_id", "job_id", "host", "outcome", "start_ts", F.inline(F.when(finished, F.array(start, end)).otherwise(F.array(start)))
     )
     with_history = trailing_time_window(
-        base,
+        moments,
         keys=["job_id"],
-        ts="start_ts",
+        ts="at",
         span_us=7 * DAY_US,
-        aggregates={"fin_7d": F.sum("fin"), "err_7d": F.sum("err")},
-    )
-    with_history = trailing_time_window(
-        with_history,
-        keys=["job_id"],
-        ts="start_ts",
-        span_us=DAY_US,
-        aggregates={"err_1d": F.sum("err")},
-    )
-    other_fin = F.col("fin_7d") - F.col("fin")
-    other_err = F.col("err_7d") - F.col("err")
-    return with_history.select(
+        aggregates={"ended_7d": F.sum("ended"), "failed_7d": F.sum("failed"), "failed_1d": F.sum("failed")},
+        shorter_spans={"failed_1d": DAY_US},
+    ).where("ended = 0")
+    attributes = bounded_broadcast(jobs.select("job_id", "layer", "kind").dropDuplicates(["job_id"]))
+    text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("unknown"))
+    return with_history.join(attributes, "job_id", "left").select(
         "run_id",
         "job_id",
         "host",
         "outcome",
-        F.when(F.col("fin") == 1, F.col("err").cast("double")).alias("label"),
-        F.hour("start_ts").cast("double").alias("start_hour"),
-        F.coalesce(F.col("job_id").cast("string"), F.lit("unknown")).alias("job_key"),
-        F.coalesce(F.col("host"), F.lit("unknown")).alias("host_key"),
-        F.coalesce(F.when(other_fin > 0, other_err / other_fin), F.lit(0.0)).alias("recent_error_rate"),
-        F.coalesce((F.col("err_1d") - F.col("err")).cast("double"), F.lit(0.0)).alias("failures_last_day"),
+        F.when(F.col("outcome") != "open", error.cast("double")).alias("label"),
+        F.coalesce(F.hour("start_ts"), F.lit(0)).cast("double").alias("start_hour"),
+        text("job_id").alias("job_key"),
+        text("host").alias("host_key"),
+        text("layer").alias("layer_key"),
+        text("kind").alias("kind_key"),
+        F.when(F.col("ended_7d") > 0, F.col("failed_7d") / F.col("ended_7d")).otherwise(0.0).alias("recent_error_rate"),
+        F.coalesce(F.col("failed_1d"), F.lit(0)).cast("double").alias("failures_last_day"),
         "start_ts",
     )
 
@@ -70,10 +69,10 @@ def run_features(log: DataFrame) -> DataFrame:
 def failure_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=["job_key", "host_key"], outputCols=["job_ix", "host_ix"], handleInvalid="keep"),
-            OneHotEncoder(inputCols=["job_ix", "host_ix"], outputCols=["job_vec", "host_vec"], handleInvalid="keep"),
+            StringIndexer(inputCols=[f"{c}_key" for c in CATEGORIES], outputCols=[f"{c}_ix" for c in CATEGORIES], handleInvalid="keep"),
+            OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES], outputCols=[f"{c}_vec" for c in CATEGORIES], handleInvalid="keep"),
             VectorAssembler(
-                inputCols=["job_vec", "host_vec", "start_hour", "recent_error_rate", "failures_last_day"],
+                inputCols=[*[f"{c}_vec" for c in CATEGORIES], "start_hour", "recent_error_rate", "failures_last_day"],
                 outputCol="features",
             ),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
@@ -87,7 +86,7 @@ def train(features: DataFrame):
 
 def run_failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error probability for every open run, from a model trained on the finished ones."""
-    features = run_features(read_table(spark, data_dir, "run_log")).cache()
+    features = cut_lineage(run_features(read_table(spark, data_dir, "run_log"), read_table(spark, data_dir, "etl_jobs")))
     model = train(features)
     scored = model.transform(features.where(F.col("label").isNull()))
     p = vector_to_array("probability")[1]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from warehouse_etl.operators.jobs import run_job
-from warehouse_etl.session import start_empty
+from warehouse_etl.session import target_database
 from warehouse_etl.sources.ingest import ingest_json
 
 EVENTS_SCHEMA = "event_id bigint, ts string, user_id bigint, event_type string, value double, props string, dt string"
@@ -21,7 +21,10 @@ CREATE OR REPLACE TEMPORARY VIEW segment_purchases AS
 SELECT dt, user_id, value FROM $db$.events
 WHERE event_type = 'purchase' AND dt BETWEEN '$first_day$' AND '$last_day$';
 
-CREATE TABLE $db$.daily_segment_revenue USING parquet AS
+CREATE TABLE IF NOT EXISTS $db$.daily_segment_revenue (dt STRING, c_mktsegment STRING, purchases BIGINT, revenue DOUBLE)
+USING parquet;
+
+INSERT OVERWRITE $db$.daily_segment_revenue
 SELECT p.dt, c.c_mktsegment, count(*) AS purchases, sum(p.value) AS revenue
 FROM segment_purchases p JOIN $customers$ c ON p.user_id = c.c_custkey
 GROUP BY p.dt, c.c_mktsegment;
@@ -31,9 +34,8 @@ SELECT dt, c_mktsegment, purchases, revenue FROM $db$.daily_segment_revenue;
 
 
 def load_events(spark: SparkSession, json_path: str, db: str) -> str:
-    """Load day-partitioned event JSON Lines into ``<db>.events`` (partitioned by ``dt``)."""
-    table = start_empty(spark, f"{db}.events")
-    return ingest_json(spark, json_path, table, schema=EVENTS_SCHEMA, partition_by="dt")
+    """Load day-partitioned event JSON Lines into ``<db>.events`` (partitioned by ``dt``), replacing what it held."""
+    return ingest_json(spark, json_path, f"{db}.events", schema=EVENTS_SCHEMA, mode="overwrite", partition_by="dt", rebalance=True)
 
 
 def segment_revenue(
@@ -41,13 +43,13 @@ def segment_revenue(
     events_json: str,
     customers: DataFrame,
     *,
-    db: str = "mart",
+    db: str | None = None,
     first_day: str = "2024-01-01",
     last_day: str = "2024-01-07",
 ) -> DataFrame:
     """Load the events, run the job for the day range and return the stored result table."""
+    db = target_database(spark, db, "mart")
     load_events(spark, events_json, db)
-    start_empty(spark, f"{db}.daily_segment_revenue")
     customers.createOrReplaceTempView("segment_customers")
     variables = {"db": db, "first_day": first_day, "last_day": last_day, "customers": "segment_customers"}
     result = run_job(spark, SEGMENT_REVENUE_JOB, variables)

@@ -6,13 +6,14 @@ and returns the resulting table read back, so what is checked is what the catalo
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warehouse_etl.operators.jobs import run_job
 from warehouse_etl.operators.runs import run_summary
 from warehouse_etl.operators.tables import list_partitions, overwrite_partitions, write_table
-from warehouse_etl.session import bounded_broadcast, ensure_database, start_empty
+from warehouse_etl.session import bounded_broadcast, target_database, target_table
 from warehouse_etl.sources.ingest import loader_for, path_kind
 from warehouse_etl.sources.tables import read_table
 
@@ -26,29 +27,29 @@ def _jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "etl_jobs").select(*JOB_COLUMNS)
 
 
-def append_load_twice(spark: SparkSession, data_dir: str, table: str = "cfg.jobs") -> DataFrame:
+def append_load_twice(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Create a table by an append, append the same rows again (columns reversed), keep both."""
-    start_empty(spark, table)
+    table = target_table(spark, table, "cfg.jobs")
     jobs = _jobs(spark, data_dir)
     write_table(jobs, table, mode="append")
     write_table(jobs.select(*reversed(jobs.columns)), table, mode="append")
     return spark.table(table)
 
 
-def overwrite_table(spark: SparkSession, data_dir: str, table: str = "cfg.jobs") -> DataFrame:
+def overwrite_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Replace a whole table: all rows first, then only the enabled ones by an overwrite."""
-    start_empty(spark, table)
+    table = target_table(spark, table, "cfg.jobs")
     jobs = _jobs(spark, data_dir)
     write_table(jobs, table, mode="append")
     write_table(jobs.where(F.col("enabled")), table, mode="overwrite")
     return spark.table(table).select("job_id", "job_name", "enabled", "target_table", "upstream_ids", "updated_at")
 
 
-def write_if_absent(spark: SparkSession, data_dir: str, table: str = "cfg.jobs") -> DataFrame:
-    """Write only when the table is absent: ignore mode skips, error mode raises; both write nothing."""
-    start_empty(spark, table)
+def write_if_absent(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write only when the table is absent: then ignore mode skips and error mode raises; both write nothing."""
+    table = target_table(spark, table, "cfg.jobs")
     jobs = _jobs(spark, data_dir).select("job_id", "job_name", "layer")
-    write_table(jobs.where(F.col("layer") == "ods"), table, mode="error")
+    write_table(jobs.where(F.col("layer") == "ods"), table, mode="ignore")
     write_table(jobs, table, mode="ignore")
     try:
         write_table(jobs, table, mode="error")
@@ -60,22 +61,23 @@ def write_if_absent(spark: SparkSession, data_dir: str, table: str = "cfg.jobs")
     return spark.table(table)
 
 
-def write_format_roundtrip(spark: SparkSession, data_dir: str, db: str = "cfg") -> DataFrame:
+def write_format_roundtrip(spark: SparkSession, data_dir: str, db: str | None = None) -> DataFrame:
     """Store the job configuration as parquet, orc and json tables and read each one back.
 
     A csv table cannot hold the array column; that write fails and leaves no table behind.
     """
+    db = target_database(spark, db, "cfg")
     jobs = _jobs(spark, data_dir)
     parts = []
     for fmt in ("parquet", "orc", "json"):
-        table = start_empty(spark, f"{db}.jobs_{fmt}")
-        write_table(jobs, table, mode="error", format=fmt)
+        table = write_table(jobs, f"{db}.jobs_{fmt}", mode="overwrite", format=fmt)
         parts.append(spark.table(table).select(F.lit(fmt).alias("format"), *JOB_COLUMNS))
-    csv_table = start_empty(spark, f"{db}.jobs_csv")
+    csv_table = f"{db}.jobs_csv"
     try:
         write_table(jobs, csv_table, mode="error", format="csv")
-    except Exception:
-        pass
+    except AnalysisException as exc:
+        if exc.getCondition() != "UNSUPPORTED_DATA_TYPE_FOR_DATASOURCE":
+            raise
     if spark.catalog.tableExists(csv_table):
         raise RuntimeError("csv write of array columns left a table")
     out = parts[0]
@@ -89,21 +91,20 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_log_table(spark: SparkSession, data_dir: str, table: str) -> str:
-    start_empty(spark, table)
     log = _log(spark, data_dir)
     cols = [c for c in log.columns if c != "run_date"] + ["run_date"]
     write_table(log.select(*cols), table, mode="append", partition_by="run_date", rebalance=True)
     return table
 
 
-def partitioned_write(spark: SparkSession, data_dir: str, table: str = "ods.run_log") -> DataFrame:
+def partitioned_write(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Append the run log into a table partitioned by run date (one folder per day)."""
-    return spark.table(_run_log_table(spark, data_dir, table))
+    return spark.table(_run_log_table(spark, data_dir, target_table(spark, table, "ods.run_log")))
 
 
-def show_partitions_catalog(spark: SparkSession, data_dir: str, table: str = "ods.run_log_parts") -> DataFrame:
+def show_partitions_catalog(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Partitions of a day-partitioned run-log table, as the catalog lists them."""
-    _run_log_table(spark, data_dir, table)
+    table = _run_log_table(spark, data_dir, target_table(spark, table, "ods.run_log_parts"))
     return list_partitions(spark, table)
 
 
@@ -111,10 +112,10 @@ RELOAD_DAYS = ("2026-03-10", "2026-03-11", "2026-03-12")
 
 
 def reload_run_partitions(
-    spark: SparkSession, data_dir: str, table: str = "ods.run_log", days: tuple[str, ...] = RELOAD_DAYS
+    spark: SparkSession, data_dir: str, table: str | None = None, days: tuple[str, ...] = RELOAD_DAYS
 ) -> DataFrame:
     """Reload a few run-date partitions with de-duplicated rows; every other day stays as it was."""
-    _run_log_table(spark, data_dir, table)
+    table = _run_log_table(spark, data_dir, target_table(spark, table, "ods.run_log"))
     cleaned = _log(spark, data_dir).where(F.col("run_date").isin(*days)).dropDuplicates(["log_id"])
     overwrite_partitions(spark, cleaned, table)
     return spark.table(table).select("log_id", "run_id", "status", "log_ts", "run_date")
@@ -131,11 +132,11 @@ INSERT INTO $db$.run_final
 """
 
 
-def insert_multi_target(spark: SparkSession, data_dir: str, db: str = "ods") -> DataFrame:
+def insert_multi_target(spark: SparkSession, data_dir: str, db: str | None = None) -> DataFrame:
     """One multi-insert statement splits run-log rows into start rows and final rows."""
+    db = target_database(spark, db, "ods")
     for t in ("run_start", "run_final"):
-        start_empty(spark, f"{db}.{t}")
-        spark.sql(f"CREATE TABLE {db}.{t} (log_id BIGINT, run_id BIGINT, status STRING, log_ts TIMESTAMP_NTZ) USING parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{t} (log_id BIGINT, run_id BIGINT, status STRING, log_ts TIMESTAMP_NTZ) USING parquet")
     _log(spark, data_dir).createOrReplaceTempView("multi_insert_run_log")
     run_job(spark, [MULTI_INSERT.strip()], {"db": db, "source": "multi_insert_run_log"})
     start = spark.table(f"{db}.run_start").select(F.lit("run_start").alias("target"), "*")
@@ -155,10 +156,9 @@ SELECT job_id, job_name, runs, log_rows FROM $db$.job_run_counts
 """
 
 
-def create_tables_ctas(spark: SparkSession, data_dir: str, db: str = "stage") -> DataFrame:
+def create_tables_ctas(spark: SparkSession, data_dir: str, db: str | None = None) -> DataFrame:
     """Setup steps of a job: a database, a view over the enabled jobs and a table from a query."""
-    ensure_database(spark, db)
-    start_empty(spark, f"{db}.job_run_counts")
+    db = target_database(spark, db, "stage")
     base = data_dir.rstrip("/")
     variables = {"db": db, "jobs_path": f"{base}/etl_jobs.parquet", "log_path": f"{base}/run_log.parquet"}
     return run_job(spark, CTAS_SETUP, variables).results[-1]
@@ -201,12 +201,11 @@ def run_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dwd_run_fact(spark: SparkSession, data_dir: str, table: str = "dwd.run_fact") -> DataFrame:
+def dwd_run_fact(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Build the run fact table partitioned by run date; a rerun replaces only the days it covers."""
     facts = run_fact(spark, data_dir)
-    ensure_database(spark, table.split(".")[0])
+    table = target_table(spark, table, "dwd.run_fact")
     if not spark.catalog.tableExists(table):
-        start_empty(spark, table)
         write_table(facts.limit(0), table, mode="error", partition_by="run_date")
     overwrite_partitions(spark, facts.hint("rebalance", "run_date"), table)
     return spark.table(table)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from warehouse_etl.operators.jobs import run_job
-from warehouse_etl.session import ensure_database, start_empty
+from warehouse_etl.session import target_database
 
 # Tables the jobs read, exposed as temporary views named after them.
 VIEWS = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events")
@@ -264,10 +264,9 @@ SELECT t.n_name, t.revenue, r.orders, r.note FROM $db$.top_nations t JOIN $db$.n
 """
 
 
-def sql_create(spark: SparkSession, data_dir: str, db: str = "sqljobs") -> DataFrame:
+def sql_create(spark: SparkSession, data_dir: str, db: str | None = None) -> DataFrame:
     """Create a database, a table from a query, alter it, create and drop views."""
-    ensure_database(spark, db)
-    start_empty(spark, f"{db}.nation_revenue")
+    db = target_database(spark, db, "sqljobs")
     return _run(spark, data_dir, ["orders", "customer", "nation"], CREATE, db=db)
 
 
@@ -292,11 +291,9 @@ UNION ALL SELECT 'low', count(*), NULL FROM $db$.low_orders
 """
 
 
-def sql_insert(spark: SparkSession, data_dir: str, db: str = "sqljobs") -> DataFrame:
+def sql_insert(spark: SparkSession, data_dir: str, db: str | None = None) -> DataFrame:
     """INSERT INTO and INSERT OVERWRITE with static and dynamic partitions, and a multi-insert."""
-    ensure_database(spark, db)
-    for t in ("orders_by_status", "urgent_orders", "low_orders"):
-        start_empty(spark, f"{db}.{t}")
+    db = target_database(spark, db, "sqljobs")
     return _run(spark, data_dir, ["orders"], INSERT, db=db)
 
 
@@ -311,8 +308,7 @@ SHOW PARTITIONS $db$.order_status_parts
 """
 
 
-def sql_catalog(spark: SparkSession, data_dir: str, db: str = "sqljobs") -> DataFrame:
+def sql_catalog(spark: SparkSession, data_dir: str, db: str | None = None) -> DataFrame:
     """Inspect databases, tables, columns, plans and partitions through SQL."""
-    ensure_database(spark, db)
-    start_empty(spark, f"{db}.order_status_parts")
+    db = target_database(spark, db, "sqljobs")
     return _run(spark, data_dir, ["orders"], CATALOG, db=db)

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared scratch space, owned databases and size-checked broadcasts.
+"""Session-level helpers: shared scratch space, target tables and size-checked broadcasts.
 
 Jobs in this library never pick a machine-local folder. Stream checkpoints, staged files and
 lineage cuts live under the cluster's checkpoint folder (``spark.checkpoint.dir``), which on a
@@ -13,10 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Tables and databases this process created; only these may be dropped again by a job that
-# needs to start from an empty table.
-_OWNED_TABLES: set[str] = set()
-_OWNED_DATABASES: dict[str, str] = {}
 _RUN_ID = uuid.uuid4().hex[:12]
 
 
@@ -52,39 +48,39 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _norm(name: str) -> str:
-    return name.strip().lower()
-
-
 def ensure_database(spark: SparkSession, name: str) -> str:
-    """Create database ``name`` if absent, in a fresh folder so stale files never collide."""
+    """Create database ``name`` if absent, where the metastore keeps its databases.
+
+    An in-memory catalog forgets its tables when the process ends but leaves their files, which
+    would block the same names next time; there the database gets a new folder in the warehouse.
+    """
     if spark.catalog.databaseExists(name):
         return name
-    location = scratch_path(spark, f"{name}.db")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
-    _OWNED_DATABASES[_norm(name)] = location
+    folder = ""
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory":
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        folder = f" LOCATION '{warehouse}/{name}-{_RUN_ID}-{uuid.uuid4().hex[:8]}.db'"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{folder}")
     return name
 
 
-def start_empty(spark: SparkSession, table: str) -> str:
-    """Make sure ``table`` does not exist, dropping it only if this process created it.
+def target_database(spark: SparkSession, db: str | None, default: str) -> str:
+    """The database a job writes to: ``db`` as it stands, or else a new one, named ``default`` if that is free."""
+    if db is None:
+        db = f"{default}_{uuid.uuid4().hex[:8]}" if spark.catalog.databaseExists(default) else default
+    return ensure_database(spark, db)
 
-    A table that exists but was made by someone else is never touched: the job stops instead.
-    """
-    db, _, _ = table.partition(".")
-    ensure_database(spark, db)
-    if spark.catalog.tableExists(table):
-        if _norm(table) not in _OWNED_TABLES:
-            raise RuntimeError(f"table {table} exists and was not created by this job; refusing to drop it")
-        spark.sql(f"DROP TABLE {table}")
-    _OWNED_TABLES.add(_norm(table))
-    return table
 
+def target_table(spark: SparkSession, table: str | None, default: str) -> str:
+    """The table a job writes to: ``table`` as it stands, or else a new one, named ``default`` if that is free.
 
-def start_empty_view(spark: SparkSession, view: str) -> str:
-    db, _, _ = view.partition(".")
-    ensure_database(spark, db)
-    return view
+    A job called without a table thus never changes one that is already there; a job called with
+    one appends to it, overwrites it or merges into it, whoever made it.
+    """
+    if table is None:
+        table = f"{default}_{uuid.uuid4().hex[:8]}" if spark.catalog.tableExists(default) else default
+    ensure_database(spark, table.partition(".")[0])
+    return table
 
 
 def data_bytes(df: DataFrame) -> int:
