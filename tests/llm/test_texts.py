@@ -68,10 +68,30 @@ def test_benchmark_passages_survive_replaced_words(spark, odd_docs):
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "too short")], "item_id long, text string")
     docs = make_docs(spark, [f"Before. {' '.join(item).upper()} after", f"a b c {' '.join(changed)}", " ".join(half), "too short", None])
     found = {(r["doc_id"], r["item_id"]): (r["first_word"], r["n_matched"]) for r in benchmark_overlap(docs, benchmark).collect()}
-    assert found == {(0, 1): (1, 30), (1, 1): (3, 25)}
+    assert found == {(0, 1): (1, 30), (1, 1): (3, 25), (2, 1): (0, 15)}
     assert benchmark_overlap(odd_docs, benchmark).collect() == []
 
 
+def test_parts_of_benchmark_items_are_found(spark):
+    item = [f"term{i}" for i in range(59)]
+    new = [f"new{i}" for i in range(59)]
+    texts = [
+        ["a", *item[:45], *new],
+        [*item[:30], "added", *item[30:]],
+        [*item[:20], *item[21:]],
+        [*item[:15], *new[15:40], *item[40:]],
+        [*new, *item[20:33]],
+        [*new, *item[20:32]],
+    ]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = benchmark_overlap(make_docs(spark, [" ".join(words) for words in texts]), benchmark).collect()
+    assert sorted((r["doc_id"], r["first_word"], r["item_word"], r["n_matched"], r["n_words"]) for r in found) == [
+        (0, 1, 0, 45, 45), (1, 0, 0, 30, 30), (1, 31, 30, 29, 29), (2, 0, 0, 20, 20), (2, 20, 21, 38, 38),
+        (3, 0, 0, 15, 15), (3, 40, 40, 19, 19), (4, 59, 20, 13, 13),
+    ]
+    assert all(r["similarity"] == 1 and r["item_share"] == r["n_words"] / 59 for r in found)
+
+
 def test_languages_weigh_all_evidence(spark):
     # Made-up sentences in the style of two languages; one declaration is wrong.
     english, german = "the cat and the dog went to the house with them", "der hund und die katze gingen in das haus mit ihnen"

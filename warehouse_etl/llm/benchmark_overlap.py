@@ -11,6 +11,8 @@ from warehouse_etl.session import bounded_broadcast
 #: Which words of a short run are hashed (1) and which may differ (0).
 SEEDS = ("111011", "1101101", "10110011")
 MIN_SIMILARITY = 0.8
+#: Parts of an item count from this many words on; the seeds miss no part of that length.
+MIN_WORDS = 13
 WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 
 
@@ -31,19 +33,40 @@ def _seed_hashes(rows: DataFrame, key: str, seeds: tuple[str, ...]) -> DataFrame
     return places.select(key, "at", F.posexplode(F.array(*codes)).alias("seed", "code")).where("code IS NOT NULL")
 
 
+def _stretches(min_words: int, min_similarity: float) -> Column:
+    """What agrees of an item ``wanted`` whose words at the places ``same`` equal the text's.
+
+    That is the whole item if enough of it agrees. Otherwise each place that no earlier stretch
+    holds starts one, which goes as far as enough of its words agree.
+    """
+    length = "same[b] - same[a] + 1"
+    last = f"array_max(filter(sequence(a, size(same) - 1), b -> {length} >= {min_words} AND (b - a + 1) / ({length}) >= {min_similarity}))"
+    parts = f"""aggregate(sequence(0, size(same) - 1), CAST(array() AS array<struct<a: int, b: int>>), (found, a) -> if(
+        a <= coalesce(get(found, size(found) - 1).b, -1), found,
+        concat(found, filter(array(named_struct('a', a, 'b', {last})), part -> part.b IS NOT NULL))))"""
+    return F.expr(f"""if(size(same) / size(wanted) >= {min_similarity},
+        array(named_struct('item_word', 0, 'n_matched', size(same), 'n_words', size(wanted))),
+        transform({parts}, part -> named_struct(
+            'item_word', same[part.a], 'n_matched', part.b - part.a + 1, 'n_words', same[part.b] - same[part.a] + 1)))""")
+
+
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
                       item_column: str = "item_id", item_text_column: str = "text", seeds: tuple[str, ...] = SEEDS,
-                      min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Find benchmark items that stand in a text with some of their words replaced.
+                      min_similarity: float = MIN_SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
+    """Find benchmark items, or parts of them, that stand in a text with some of their words replaced.
 
     Texts and items are lower-cased and cut into runs of ASCII letters, digits and characters beyond ASCII. Each seed hashes a few
     of the words around a place and ignores the others, so one replaced word does not hide a match.
-    Where a text and an item share a hash, the item is laid over the text at that place and counted
-    word by word; it is reported if at least ``min_similarity`` of its words agree.
+    Where a text and an item share a hash, the item is laid over the text at that place and compared
+    word by word. The whole item is reported if at least ``min_similarity`` of its words agree, else
+    every stretch of at least ``min_words`` words of which as many agree. Words added or left out
+    shift the rest of an item, which is then an overlap of its own.
 
-    Returns one row per text and item: ``doc_id, item_id, first_word, n_matched, n_words,
-    similarity`` (the best place, the first of equals). Items shorter than every seed, null and
-    empty ones match nothing. Rows that repeat an id are reported once, under that id.
+    Returns one row per overlap: ``doc_id, item_id, first_word, n_matched, n_words, similarity,
+    item_word, item_share``. The overlap starts at ``first_word`` of the text (below 0 if the text
+    starts inside a whole item) and ``item_word`` of the item; ``item_share`` is the share of the
+    item's words that agree in it. Items shorter than every seed, null and empty ones match nothing.
+    Rows that repeat an id are reported once, under that id.
     """
     shortest = min(map(len, seeds))
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), _words(text_column).alias("words")).where(F.size("words") >= shortest)
@@ -55,16 +78,22 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, *, id_column: str =
     index = _seed_hashes(items, "item", seeds).withColumnRenamed("at", "item_at")
     hits = stored(
         _seed_hashes(texts, "doc_id", seeds).join(bounded_broadcast(index), ["seed", "code"])
-        .select("doc_id", "item", (F.col("at") - F.col("item_at")).alias("first_word")).distinct(),
+        .select("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct(),
         "seed-hits",
     )
     places = hits.join(bounded_broadcast(items.withColumnRenamed("words", "wanted")), "item").withColumnRenamed("doc_id", "hit_id")
     laid = texts.join(bounded_broadcast(places), F.col("doc_id").eqNullSafe(F.col("hit_id")))
-    agree = "aggregate(sequence(0, size(wanted) - 1), 0L, (n, i) -> n + if(get(words, first_word + i) = wanted[i], 1L, 0L))"
-    counted = laid.select("doc_id", "item_id", "first_word", F.expr(agree).alias("n_matched"), F.size("wanted").cast("long").alias("n_words"))
-    close = counted.withColumn("similarity", F.col("n_matched") / F.col("n_words")).where(F.col("similarity") >= min_similarity)
-    best = F.max_by(F.struct("first_word", "n_matched", "n_words", "similarity"), F.struct("similarity", -F.col("first_word")))
-    return close.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    same = F.expr("filter(sequence(0, size(wanted) - 1), i -> get(words, shift + i) = wanted[i])")
+    compared = laid.select("doc_id", "item_id", "shift", "wanted", same.alias("same"))
+    # Fewer agreeing words than the shortest overlap needs: most places that share a hash by chance end here.
+    likely = compared.where(F.size("same") >= F.greatest(F.lit(1), F.floor(min_similarity * F.least(F.size("wanted"), F.lit(min_words)))))
+    found = likely.select("doc_id", "item_id", "shift", F.size("wanted").alias("n_item"), F.explode(_stretches(min_words, min_similarity)).alias("part"))
+    count = lambda name: F.col(f"part.{name}").cast("long")
+    return found.select(
+        "doc_id", "item_id", (F.col("shift") + F.col("part.item_word")).alias("first_word"), count("n_matched").alias("n_matched"),
+        count("n_words").alias("n_words"), (count("n_matched") / count("n_words")).alias("similarity"),
+        F.col("part.item_word").alias("item_word"), (count("n_matched") / F.col("n_item")).alias("item_share"),
+    ).distinct()
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
