@@ -105,6 +105,21 @@ def test_languages_weigh_all_evidence(spark):
     assert not found[101]["accepted"] and not found[102]["accepted"] and found[102]["by_text"] is None
 
 
+def test_texts_in_unknown_languages_are_rejected(spark):
+    # Made-up sentences; the foreign ones are declared English and come from an English host.
+    known = {"en": "the cat and the dog went to the house with them", "it": "il gatto e il cane sono andati nella casa con loro"}
+    foreign = ["кошка и собака пошли в дом вместе с ними", "猫和狗跟他们一起去了那所房子", "wszyscy ludzie rodzą się wolni i równi", "qzx vkjw pqgh xxzv bnmq wwkz jjqp"]
+    rows = [(i, f"{known[name]} {'abc'[i % 3]}", name, name) for i, name in enumerate(["en", "it"] * 30)]
+    rows += [(100 + i, text, "en", "en") for i, text in enumerate(foreign)] + [(200, "кот", "und", None), (201, None, "xx", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labelled = docs.where("doc_id < 60 OR doc_id >= 200").selectExpr("text", "lang AS label")
+    names = languages.known_languages(labelled)
+    assert names == ("en", "it")
+    found = {r["id"]: r for r in languages.identify_languages(languages.document_evidence(docs), languages.letter_model(labelled, names), languages=names).collect()}
+    assert all(found[i]["accepted"] and found[i]["language"] == names[i % 2] for i in range(60))
+    assert [i for i in found if i >= 100 and (found[i]["accepted"] or found[i]["by_text"])] == []
+
+
 def test_attention_finds_the_bad_passage():
     good, bad = " ".join(["quiet words follow each other here"] * 40), "BUY!! NOW!! " * 16
     texts = [good + f" {i}" if i % 2 else good[: 400 + i] + " " + bad + good for i in range(60)] + ["", None, LONG]

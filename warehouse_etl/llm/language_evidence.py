@@ -13,15 +13,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warehouse_etl.llm.tables import read_table, stored
 from warehouse_etl.llm.text_batches import text_slices
 from warehouse_etl.session import bounded_broadcast
 
-LANGUAGES = ("de", "en", "es", "fr")
+#: Tags that name no language: empty, uncoded, several, undetermined, none.
+NO_LANGUAGE = ("", "mis", "mul", "und", "zxx")
 CODES = 1 << 14
+#: Log-probability of a letter group if all are equally likely; a text that fits no language better is in none of them.
+BACKGROUND = -float(np.log(CODES))
 TRAINING_ROWS = 1000
 #: A text counts as at most this many independent letter groups, since neighbours overlap.
 TEXT_WEIGHT = 40
@@ -39,64 +42,86 @@ def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     letters = pc.greater(pc.binary_length(pc.ascii_trim(strings, " ")), 0).to_numpy(zero_copy_only=False)
     strings = pc.binary_join_element_wise("", strings, "  ", " ")
     sizes = pc.binary_length(strings).to_numpy(zero_copy_only=False).astype(np.int64)
-    data = np.frombuffer(b"".join(strings.cast(pa.binary()).to_pylist()), np.uint8).astype(np.uint32)
+    data = np.frombuffer(b"".join([*strings.cast(pa.binary()).to_pylist(), b"  "]), np.uint8).astype(np.uint32)
     groups = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
     hashed = (groups * np.uint32(0x9E3779B1)) >> np.uint32(32 - 14)
     return hashed, np.concatenate([[0], np.cumsum(sizes)])[:-1], letters
 
 
-def letter_model(labelled: DataFrame, languages: tuple[str, ...] = LANGUAGES, rows_per_language: int = TRAINING_ROWS) -> np.ndarray:
-    """Log-probabilities of letter groups per language, from at most ``rows_per_language`` texts of each.
+def known_languages(labelled: DataFrame) -> tuple[str, ...]:
+    """The languages that ``labelled(text, label)`` has texts of."""
+    named = labelled.where(F.col("text").isNotNull() & F.col("label").isNotNull() & ~F.col("label").isin(*NO_LANGUAGE))
+    return tuple(sorted(r["label"] for r in named.select("label").distinct().collect())) or ("und",)
 
-    ``labelled`` has ``text`` and ``label``. The sample follows a hash of the texts; only the sums
-    of its group counts reach the driver.
+
+def letter_model(labelled: DataFrame, languages: tuple[str, ...], rows_per_language: int = TRAINING_ROWS) -> np.ndarray:
+    """Log-probabilities of letter groups per language, from about ``rows_per_language`` texts of each.
+
+    ``labelled`` has ``text`` and ``label``. A hash deals each language's texts into 4,096 parts, and
+    the sample is as many whole parts as hold enough of them; only the sums of its group counts reach
+    the driver.
     """
-    usable = labelled.where(F.col("label").isin(*languages) & F.col("text").isNotNull()).withColumn("order", F.xxhash64("text"))
-    samples = [usable.where(F.col("label") == name).orderBy("order").limit(rows_per_language) for name in languages]
+    usable = labelled.where(F.col("label").isin(*languages) & F.col("text").isNotNull())
+    usable = usable.withColumn("part", F.shiftrightunsigned(F.xxhash64("text"), 52))
+    parts = usable.groupBy("label", "part").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("label").orderBy("part")) - F.col("n")
+    ends = parts.withColumn("before", before).where(F.col("before") < rows_per_language).groupBy("label").agg(F.max("part").alias("end"))
+    sample = usable.join(F.broadcast(ends), "label").where("part <= end")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                codes, _, _ = _codes(part.column("text"))
-                sums = np.bincount(codes, minlength=CODES)
-                seen = np.flatnonzero(sums)
-                yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(sums[seen], pa.int64())], ["code", "n"])
-
-    table = np.full((CODES, len(languages)), 0.5)
-    for k, sample in enumerate(samples):
-        for code, n in sample.select("text").mapInArrow(count, "code int, n long").groupBy("code").agg(F.sum("n")).collect():
-            table[code, k] += n
-    return np.log(table / table.sum(0)).astype(np.float32)
-
-
-def identify_languages(rows: DataFrame, model: np.ndarray, *, languages: tuple[str, ...] = LANGUAGES,
+                for label in part.column("label").unique():
+                    codes, _, _ = _codes(part.column("text").filter(pc.equal(part.column("label"), label)))
+                    sums = np.bincount(codes, minlength=CODES)
+                    seen = np.flatnonzero(sums)
+                    names = pa.array([label.as_py()] * len(seen), pa.string())
+                    yield pa.RecordBatch.from_arrays([names, pa.array(seen, pa.int32()), pa.array(sums[seen], pa.int64())], ["label", "code", "n"])
+
+    table = np.zeros((CODES, len(languages)))
+    counts = sample.select("text", "label").mapInArrow(count, "label string, code int, n long").groupBy("label", "code").agg(F.sum("n"))
+    for label, code, n in counts.collect():
+        table[code, languages.index(label)] = n
+    # Unseen groups of a language with few texts stay less likely than BACKGROUND, or it would take in every foreign text.
+    total = np.maximum(table.sum(0), 1)
+    unseen = np.minimum(0.5, total / (2 * CODES))
+    return np.log((table + unseen) / (total + unseen * CODES)).astype(np.float32)
+
+
+def identify_languages(rows: DataFrame, model: np.ndarray, *, languages: tuple[str, ...],
                        min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Name the language of each row of ``rows(id, text, declared, suffix, host)``.
 
     Any column may be null; missing evidence changes nothing. Returns one row per input row: ``id,
-    language, confidence, by_text`` (the language by letters alone, null without letters) and
-    ``accepted``. A row is not accepted if it has no letters at all, or if no language reaches
-    ``min_confidence``; its ``language`` is then still the likeliest.
+    language, confidence, by_text`` (the language by letters alone) and ``accepted``. A row is not
+    accepted if no language reaches ``min_confidence``, or, whatever the other evidence says, if it has
+    no letters or letters unlike those of every language. ``by_text`` is null in the latter cases, and
+    ``language`` is still the likeliest.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 codes, first, letters = _codes(part.column("text"))
-                sizes = np.diff(np.append(first, len(codes) + 2))
+                sizes = np.diff(np.append(first, len(codes)))
                 sums = np.stack([np.add.reduceat(model[:, k][codes], first) for k in range(len(languages))], axis=1)
+                # The last three groups are the gap before the next text; in a short text they would outweigh the letters.
+                gap = (first + sizes)[:, None] - np.arange(1, 4)
+                sums -= model[codes[gap]].sum(1)
+                sizes -= 3
+                known = letters & (sums.max(1) > BACKGROUND * sizes)
                 sums -= sums.max(1, keepdims=True)
                 sums *= np.minimum(1, TEXT_WEIGHT / sizes)[:, None]
-                sums[~letters] = 0
+                sums[~known] = 0
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in ("id", "declared", "suffix", "host")]
-                    + [pa.array(letters), pa.array(sums.astype(np.float64).tolist(), pa.list_(pa.float64()))],
-                    ["id", "declared", "suffix", "host", "letters", "likelihood"],
+                    + [pa.array(known), pa.array(sums.astype(np.float64).tolist(), pa.list_(pa.float64()))],
+                    ["id", "declared", "suffix", "host", "known", "likelihood"],
                 )
 
-    kinds = "id long, declared string, suffix string, host string, letters boolean, likelihood array<double>"
+    kinds = "id long, declared string, suffix string, host string, known boolean, likelihood array<double>"
     scored = rows.select("id", "text", "declared", "suffix", "host").mapInArrow(score, kinds)
     best = lambda values: F.array_position(values, F.array_max(values)).cast("int") - 1
-    scored = stored(scored.withColumn("guess", F.when(F.col("letters"), best(F.col("likelihood")))), "letter-scores")
+    scored = stored(scored.withColumn("guess", F.when(F.col("known"), best(F.col("likelihood")))), "letter-scores")
 
     size = len(languages)
     per_language = lambda weight: F.array(*[F.sum(F.when(F.col("guess") == k, weight).otherwise(0.0)) for k in range(size)])
@@ -135,12 +160,12 @@ def identify_languages(rows: DataFrame, model: np.ndarray, *, languages: tuple[s
         + F.coalesce(F.log(F.col("host_mix")[k]), F.lit(float(np.log(prior[k]))) + part("suffix_log", k))
         for k in range(size)
     ]
-    ranked = joined.select("id", "letters", "guess", F.array(*total).alias("total")).withColumn("most", F.array_max("total"))
+    ranked = joined.select("id", "known", "guess", F.array(*total).alias("total")).withColumn("most", F.array_max("total"))
     confidence = 1 / F.aggregate("total", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("most")))
     names = F.array(*map(F.lit, languages))
     named = ranked.select("id", F.get(names, best(F.col("total"))).alias("language"), confidence.alias("confidence"),
-                          F.get(names, "guess").alias("by_text"), "letters")
-    return named.withColumn("accepted", F.col("letters") & (F.col("confidence") >= min_confidence)).drop("letters")
+                          F.get(names, "guess").alias("by_text"), "known")
+    return named.withColumn("accepted", F.col("known") & (F.col("confidence") >= min_confidence)).drop("known")
 
 
 def _labelled(docs: DataFrame) -> DataFrame:
@@ -164,7 +189,8 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 def languages_of_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Languages of ``docs(text, lang, source)``, with letters learned from their own language tags."""
-    found = identify_languages(document_evidence(docs, id_column), letter_model(_labelled(docs)))
+    languages = known_languages(_labelled(docs))
+    found = identify_languages(document_evidence(docs, id_column), letter_model(_labelled(docs), languages), languages=languages)
     return found.withColumnRenamed("id", "doc_id")
 
 
@@ -175,6 +201,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of all web ``pages``, with letters learned from the language tags of ``documents``."""
-    model = letter_model(_labelled(read_table(spark, data_dir, "documents")))
-    found = identify_languages(page_evidence(read_table(spark, data_dir, "pages")), model)
+    labelled = _labelled(read_table(spark, data_dir, "documents"))
+    languages = known_languages(labelled)
+    found = identify_languages(page_evidence(read_table(spark, data_dir, "pages")), letter_model(labelled, languages), languages=languages)
     return found.withColumnRenamed("id", "page_id")
