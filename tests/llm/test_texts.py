@@ -1,6 +1,7 @@
 import os
 import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,18 @@ def test_pieces_agree_with_the_model(spark, odd_docs):
     assert [r["ids"] for r in found if r["text"] == ""] == [[], []]
 
 
+def test_short_benchmark_items_are_found_with_any_words_replaced(spark):
+    items, texts = [], []
+    for size in range(1, 13):
+        words = [f"n{size}term{i}" for i in range(size)]
+        items.append((size, " ".join(words)))
+        for replaced in combinations(range(size), size // 5):
+            texts.append((size, " ".join(["before", *("other" if i in replaced else w for i, w in enumerate(words)), "after"])))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = benchmark_overlap(make_docs(spark, [text for _, text in texts]), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["first_word"], r["n_words"]) for r in found) == [(i, size, 1, size) for i, (size, _) in enumerate(texts)]
+
+
 def test_licences(spark, odd_docs):
     texts = ["Released under the MIT License, MIT license.", "GNU Lesser General Public License", "permit licenses", None,
              "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files"]
@@ -68,7 +81,7 @@ def test_benchmark_passages_survive_replaced_words(spark, odd_docs):
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "too short")], "item_id long, text string")
     docs = make_docs(spark, [f"Before. {' '.join(item).upper()} after", f"a b c {' '.join(changed)}", " ".join(half), "too short", None])
     found = {(r["doc_id"], r["item_id"]): (r["first_word"], r["n_matched"]) for r in benchmark_overlap(docs, benchmark).collect()}
-    assert found == {(0, 1): (1, 30), (1, 1): (3, 25), (2, 1): (0, 15)}
+    assert found == {(0, 1): (1, 30), (1, 1): (3, 25), (2, 1): (0, 15), (3, 3): (0, 2)}
     assert benchmark_overlap(odd_docs, benchmark).collect() == []
 
 

@@ -22,6 +22,7 @@ def _words(text: str) -> Column:
 
 def _seed_hashes(rows: DataFrame, key: str, seeds: tuple[str, ...]) -> DataFrame:
     """``(key, at, seed, code)`` for every place of ``rows(key, words)`` where a seed fits."""
+    rows = rows.where(F.size("words") >= min(map(len, seeds)))
     places = rows.select(key, "words", F.explode(F.expr(f"sequence(0, size(words) - {min(map(len, seeds))})")).alias("at"))
     codes = [
         F.when(
@@ -50,6 +51,12 @@ def _stretches(min_words: int, min_similarity: float) -> Column:
             'item_word', same[part.a], 'n_matched', part.b - part.a + 1, 'n_words', same[part.b] - same[part.a] + 1)))""")
 
 
+def _unbroken_run(n_words: int, min_similarity: float) -> int:
+    """How many words in a row always agree when ``min_similarity`` of ``n_words`` do."""
+    agree = next(n for n in range(1, n_words + 1) if n / n_words >= min_similarity)
+    return -(-agree // (n_words - agree + 1))
+
+
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
                       item_column: str = "item_id", item_text_column: str = "text", seeds: tuple[str, ...] = SEEDS,
                       min_similarity: float = MIN_SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
@@ -65,17 +72,24 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, *, id_column: str =
     Returns one row per overlap: ``doc_id, item_id, first_word, n_matched, n_words, similarity,
     item_word, item_share``. The overlap starts at ``first_word`` of the text (below 0 if the text
     starts inside a whole item) and ``item_word`` of the item; ``item_share`` is the share of the
-    item's words that agree in it. Items shorter than every seed, null and empty ones match nothing.
+    item's words that agree in it. Items under ``min_words`` words, where the seeds could miss a match,
+    are looked up by runs of words instead. Null and empty items match nothing.
     Rows that repeat an id are reported once, under that id.
     """
-    shortest = min(map(len, seeds))
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), _words(text_column).alias("words")).where(F.size("words") >= shortest)
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), _words(text_column).alias("words"))
     items = stored(
         benchmark.select(F.col(item_column).cast("long").alias("item_id"), _words(item_text_column).alias("words"))
-        .where(F.size("words") >= shortest).distinct().withColumn("item", F.monotonically_increasing_id()),
+        .where(F.size("words") > 0).distinct().withColumn("item", F.monotonically_increasing_id()),
         "benchmark-items",
     )
-    index = _seed_hashes(items, "item", seeds).withColumnRenamed("at", "item_at")
+    index = _seed_hashes(items, "item", seeds)
+    short = [r["n"] for r in items.select(F.size("words").alias("n")).where(F.col("n") < min_words).distinct().collect()]
+    runs = {n: _unbroken_run(n, min_similarity) for n in short}
+    for run in sorted(set(runs.values())):
+        those = items.where(F.size("words").isin([n for n in short if runs[n] == run]))
+        index = index.union(_seed_hashes(those, "item", ("1" * run,)).withColumn("seed", F.lit(len(seeds))))
+        seeds = (*seeds, "1" * run)
+    index = index.withColumnRenamed("at", "item_at")
     hits = stored(
         _seed_hashes(texts, "doc_id", seeds).join(bounded_broadcast(index), ["seed", "code"])
         .select("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct(),
