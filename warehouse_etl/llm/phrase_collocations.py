@@ -67,7 +67,8 @@ class _Shard:
 
     def __init__(self):
         self.words: list[pa.Array] = []
-        self.langs: list[pa.Array] = []
+        self.langs: list[np.ndarray] = []
+        self.lang_names: list[str] = []
         self.first: list[np.ndarray] = []
         self.bytes = 0
 
@@ -75,18 +76,20 @@ class _Shard:
         # a full stop alone can only be the mark of a cut, as words hold none
         marked = pc.replace_substring_regex(pc.ascii_lower(texts.column("text")), _SPLIT, " . ")
         lists = pc.ascii_split_whitespace(pc.binary_join_element_wise(marked, ".", " "))
-        words = lists.flatten()
-        lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
+        del marked
+        words, lengths = lists.flatten(), lists.value_lengths().to_numpy(zero_copy_only=False)
         langs = texts.column("lang").dictionary_encode()
-        langs = pa.DictionaryArray.from_arrays(pa.array(np.repeat(langs.indices.to_numpy(), lengths)), langs.dictionary)
-        full = pc.greater(pc.binary_length(words), 0)
+        self.lang_names += [name for name in langs.dictionary.to_pylist() if name not in self.lang_names]
+        numbers = np.array([self.lang_names.index(name) for name in langs.dictionary.to_pylist()], np.int32)[langs.indices.to_numpy()]
         cut = pc.equal(words, ".").to_numpy(zero_copy_only=False)
-        word = full.to_numpy(zero_copy_only=False) & ~cut
-        piece = np.cumsum(cut)[word]
+        word = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False) & ~cut
+        piece = np.cumsum(cut, dtype=np.int32)[word]
         self.first.append(np.concatenate([[True], piece[1:] != piece[:-1]])[: len(piece)])
         self.words.append(words.filter(pa.array(word)).dictionary_encode())
-        self.langs.append(langs.filter(pa.array(word)))
+        self.langs.append(np.repeat(numbers, lengths)[word])
         self.bytes += pc.sum(pc.binary_length(texts.column("text"))).as_py() or 0
+        del words, lists
+        pa.default_memory_pool().release_unused()
 
     def phrases(self, max_words: int, keep: Keep) -> Iterator[tuple[int, pa.Array, pa.Array, np.ndarray, np.ndarray]]:
         """Length, languages, phrases, digests and counts of all phrases that ``keep`` accepts.
@@ -97,14 +100,18 @@ class _Shard:
         """
         if not sum(map(len, self.words)):
             return
-        words, names = _unified(self.words)
-        langs, lang_names = _unified(self.langs)
-        yield 0, lang_names, pa.array([""] * len(lang_names)), np.zeros(len(lang_names), np.uint64), np.bincount(langs, minlength=len(lang_names))
-        first = np.concatenate([*self.first, [True]])
+        one = pa.chunked_array(self.words).unify_dictionaries()
+        names = one.chunk(one.num_chunks - 1).dictionary
+        words = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in one.chunks])
+        langs, lang, first = np.concatenate(self.langs), pa.array(self.lang_names, pa.string()), np.concatenate([*self.first, [True]])
+        del one, self.words, self.langs, self.first
+        yield 0, lang, pa.array([""] * len(lang)), np.zeros(len(lang), np.uint64), np.bincount(langs, minlength=len(lang))
         size = len(names)
-        word_digests = np.fromiter(map(xxhash.xxh3_64_intdigest, names.cast(pa.binary()).to_pylist()), np.uint64, size)
+        some = (names.slice(i, 1 << 16).cast(pa.binary()).to_pylist() for i in range(0, size, 1 << 16))
+        word_digests = np.fromiter((xxhash.xxh3_64_intdigest(name) for part in some for name in part), np.uint64, size)
         places = slice(0, len(words))
-        key, before, lang, phrases = langs.astype(np.int64) * size + words, np.arange(len(lang_names), dtype=np.uint64), lang_names, None
+        key, before, phrases = langs.astype(np.int64) * size + words, np.arange(len(lang), dtype=np.uint64), None
+        del langs
         for length in range(1, max_words + 1):
             distinct, counts, group = _grouped(key)
             head, tail = np.divmod(distinct, size)
@@ -123,11 +130,6 @@ class _Shard:
             key = number[places].astype(np.int64) * size + words[places + length]
 
 
-def _unified(chunks: list[pa.Array]) -> tuple[np.ndarray, pa.Array]:
-    one = pa.chunked_array(chunks).unify_dictionaries()
-    return np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in one.chunks]), one.chunk(one.num_chunks - 1).dictionary
-
-
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
     shard = _Shard()
     for batch in batches:
