@@ -29,7 +29,7 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
 #: Text bytes mined at once; larger shards lower the support less but take more memory.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 24 << 20
 #: Bits of the bitmap of candidates: 16 MB, whatever the size of the corpus.
 CANDIDATE_BITS = 1 << 27
 _BUCKET_BITS = 32768  # bits of one value of Spark's bitmap functions
@@ -53,13 +53,14 @@ def _grouped(key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         number = np.zeros(len(counts), np.int32)
         number[distinct] = np.arange(len(distinct))
         return distinct, counts[distinct], number[key]
-    order = np.argsort(key)
+    order = np.argsort(key).astype(np.int32)
     ordered = key[order]
     begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(key)])
-    counts = np.diff(np.concatenate([begins, [len(key)]]))
+    distinct, counts = ordered[begins], np.diff(np.concatenate([begins, [len(key)]]))
+    del ordered
     group = np.empty(len(key), np.int32)
     group[order] = np.repeat(np.arange(len(begins), dtype=np.int32), counts)
-    return ordered[begins], counts, group
+    return distinct, counts, group
 
 
 class _Shard:
@@ -126,7 +127,7 @@ class _Shard:
             number = np.full(len(words) + 1, -1, np.int32)
             number[places] = np.where(good, np.cumsum(good, dtype=np.int32) - 1, -1)[group]
             places = (number[:-1] >= 0) & (number[1:] >= 0)
-            places = np.flatnonzero(places & ~first[1:] if length == 1 else places)
+            places = np.flatnonzero(places & ~first[1:] if length == 1 else places).astype(np.int32)
             key = number[places].astype(np.int64) * size + words[places + length]
 
 
