@@ -2,9 +2,11 @@
 
 Phrases are mined by partitioning. Each shard of the corpus is mined completely, at a support lowered
 in proportion to its size, so that a phrase frequent in the whole corpus is frequent in at least
-one shard. The union of all locally frequent phrases is kept as a bitmap of fixed size. A second
-pass counts every phrase found in it over the whole corpus; a phrase that shares its bit with
-another is counted too and then fails the support, so the counts are exact whatever the size.
+one shard. Shards that did not name a phrase may still hold it, each less often than its own support;
+phrases that stay too rare even so are dropped from the union. The others are kept as a bitmap of
+fixed size, and a second pass counts every phrase found in it over the whole corpus. A phrase that
+shares its bit with another is counted too and then fails the support, so the counts are exact
+whatever the size.
 
 Counts leave a shard already summed, one row for each phrase, so a phrase that fills a third of the
 corpus costs no more than any other.
@@ -35,6 +37,7 @@ CANDIDATE_BITS = 1 << 27
 _BUCKET_BITS = 32768  # bits of one value of Spark's bitmap functions
 _SPLIT = r"[.,;:!?\x0A-\x0D]+"
 _SALTS = 16
+_PIECE_ROWS = 1 << 16
 
 #: Which phrases to go on with, from their digests and counts in the shard.
 Keep = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -111,7 +114,7 @@ class _Shard:
         some = (names.slice(i, 1 << 16).cast(pa.binary()).to_pylist() for i in range(0, size, 1 << 16))
         word_digests = np.fromiter((xxhash.xxh3_64_intdigest(name) for part in some for name in part), np.uint64, size)
         places = slice(0, len(words))
-        key, before, phrases = langs.astype(np.int64) * size + words, np.arange(len(lang), dtype=np.uint64), None
+        key, before, phrases = langs.astype(np.int64) * size + words, np.array([xxhash.xxh3_64_intdigest(name) for name in self.lang_names], np.uint64), None
         del langs
         for length in range(1, max_words + 1):
             distinct, counts, group = _grouped(key)
@@ -142,6 +145,11 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
     yield shard
 
 
+def _pieces(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for start in range(0, rows.num_rows, _PIECE_ROWS):
+        yield rows.slice(start, _PIECE_ROWS)
+
+
 def frequent_phrases(docs: DataFrame, *, text_column: str = "text", lang_column: str = "lang", min_count: int = MIN_COUNT,
                      max_words: int = MAX_WORDS) -> DataFrame:
     """Exact counts of all phrases of up to ``max_words`` words that occur ``min_count`` times in a language.
@@ -157,11 +165,16 @@ def frequent_phrases(docs: DataFrame, *, text_column: str = "text", lang_column:
         for shard in _shards(batches):
             # the shares of all shards add up to less than min_count, so no frequent phrase stays below all of them
             support = 1 + (min_count - 1) * shard.bytes // max(total, 1)
-            for length, _, _, digests, _ in shard.phrases(max_words, lambda _, counts: counts >= support):
+            yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([support - 1])], ["digest", "excess"])
+            for length, _, _, digests, counts in shard.phrases(max_words, lambda _, counts: counts >= support):
                 if length:
-                    yield pa.RecordBatch.from_arrays([pa.array((digests % CANDIDATE_BITS).astype(np.int64) + 1)], ["slot"])
+                    yield from _pieces(pa.RecordBatch.from_arrays([pa.array(digests.view(np.int64)), pa.array(counts - (support - 1))], ["digest", "excess"]))
 
-    slots = texts.mapInArrow(mine, "slot long")
+    # what a phrase has beyond the most that a shard can hide; the row without a digest adds up what all shards can hide
+    mined = stored(texts.mapInArrow(mine, "digest long, excess long").groupBy("digest").agg(F.sum("excess").alias("excess")), "mined-phrases")
+    hidden = mined.where("digest IS NULL").first()
+    slots = mined.where("digest IS NOT NULL").where(F.col("excess") >= min_count - (hidden["excess"] if hidden else 0))
+    slots = slots.select((F.col("digest").bitwiseAND(CANDIDATE_BITS - 1) + 1).alias("slot"))
     parts = slots.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
     bitmap = np.zeros(CANDIDATE_BITS // 8, np.uint8)
     for row in parts.toLocalIterator():
@@ -175,8 +188,8 @@ def frequent_phrases(docs: DataFrame, *, text_column: str = "text", lang_column:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
             for length, langs, phrases, _, counts in shard.phrases(max_words, is_candidate):
-                yield pa.RecordBatch.from_arrays([langs, phrases, pa.array(np.full(len(counts), length, np.int32)), pa.array(counts)],
-                                                 ["lang", "phrase", "words", "count"])
+                lengths = pa.array(np.full(len(counts), length, np.int32))
+                yield from _pieces(pa.RecordBatch.from_arrays([langs, phrases, lengths, pa.array(counts)], ["lang", "phrase", "words", "count"]))
 
     counted = texts.mapInArrow(count, "lang string, phrase string, words int, count long")
     summed = counted.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
