@@ -1,11 +1,14 @@
 import os
 import re
+import string
+import unicodedata
 import zlib
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import LONG, make_docs
@@ -40,6 +43,31 @@ def test_token_files_hold_every_document(odd_docs, tmp_path, name):
     assert sum(map(sum, table["mask"].to_pylist())) == part["n_tokens"]
 
 
+@needs_tokenizers
+def test_token_ids_of_letters_with_marks(spark, tmp_path):
+    file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    marks = [chr(c) for c in range(0x300, 0x3100) if unicodedata.combining(chr(c))]
+    texts = [" ".join(letter + mark + end for mark in marks for end in ("", "Ab")) for letter in string.ascii_letters] + ["J \u030c mot", "J\u030c mot"]
+    parts = write_token_files(make_docs(spark, texts), f"file:{tmp_path}/tokens", file, end_id=1)
+    found = {r["doc_id"]: r["ids_crc32"] for r in read_token_files(parts, f"file:{tmp_path}/tokens").collect()}
+    tokenizer = Tokenizer.from_file(file)
+    ids = [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for text in texts]
+    assert found == {i: zlib.crc32(one) for i, one in enumerate(ids)}
+
+
+@needs_tokenizers
+def test_pieces_of_a_unigram_model(spark, odd_docs, tmp_path):
+    """The vocabulary of a BPE model with its scores, read as a unigram model."""
+    model = sentencepiece_model_pb2.ModelProto.FromString(open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb").read())
+    model.trainer_spec.model_type = 1
+    for piece in model.pieces:
+        piece.score = -len(model.pieces) ** 0.5 + len(piece.piece) if piece.type == 1 else 0
+    (tmp_path / "unigram.model").write_bytes(model.SerializeToString())
+    docs = odd_docs.unionByName(make_docs(spark, ["The cat sat on the mat.", " led by  spaces "], start=50))
+    found = encode_texts(docs, str(tmp_path / "unigram.model")).collect()
+    assert len(found) == docs.count() and all(r["same_ids"] and r["round_trip"] for r in found)
+
+
 @needs_tokenizers
 def test_pieces_agree_with_the_model(spark, odd_docs):
     docs = odd_docs.unionByName(make_docs(spark, [" led by  spaces ", "tab\tand\nline", "▁marker <s> </s>", "日本語 \x00 7 77"], start=50))

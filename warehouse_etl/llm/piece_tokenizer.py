@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import compress
+from operator import eq, not_
 
 import numpy as np
 import pyarrow as pa
@@ -72,11 +74,11 @@ def _lists(ids: list[np.ndarray | list[int]]) -> pa.Array:
 def encode_texts(docs: DataFrame, model_file: str, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode every text and check the ids against the model.
 
-    Returns one row per input row: ``doc_id``, ``text``, ``ids``, ``same_ids`` (the rebuilt
-    tokenizer gave the ids that SentencePiece gives) and ``round_trip`` (decoding gives the text
-    back). Where the two differ, ``ids`` are SentencePiece's own, so they are always the model's.
-    Null and empty texts have no ids. Batches are encoded by as many threads as the task may use
-    (``RAYON_NUM_THREADS``).
+    Returns one row per input row: ``doc_id``, ``text``, ``ids`` of the rebuilt tokenizer,
+    ``same_ids`` (SentencePiece gives the same) and ``round_trip`` (decoding them gives the text
+    back). Where no piece joins two words, each distinct word is encoded, checked and decoded once
+    per task; other texts whole. Null and empty texts have no ids; rows that repeat an id each get
+    their own row. Batches are encoded by as many threads as the task may use (``RAYON_NUM_THREADS``).
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     threads = int(docs.sparkSession.conf.get("spark.task.cpus", "1"))
@@ -87,36 +89,50 @@ def encode_texts(docs: DataFrame, model_file: str, *, id_column: str = "doc_id",
         processor = SentencePieceProcessor(model_file=model_file)
         model = sentencepiece_model_pb2.ModelProto.FromString(processor.serialized_model_proto())
         tokenizer, by_word = rebuild_tokenizer(model), _words_stand_alone(model)
-        encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        # an empty word is the marker of a space alone, which an empty text has not
-        encode_words = lambda words: [ids if word else [space] for word, ids in zip(words, encode(words), strict=True)]
         space = processor.piece_to_id(SPACE)
+        different: set[str] = set()
+        changed: set[str] = set()
+
+        def encode_whole(texts: list[str]) -> tuple[list[list[int]], list[bool], list[bool]]:
+            ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            decoded = tokenizer.decode_batch(ids, skip_special_tokens=False)
+            return ids, list(map(eq, ids, processor.encode(texts, num_threads=threads))), list(map(eq, decoded, texts))
+
+        def encode_words(words: list[str]) -> list[list[int]]:
+            ids, same, back = encode_whole(words)
+            different.update(compress(words, map(not_, same)))
+            changed.update(compress(words, map(not_, back)))
+            # an empty word is the marker of a space alone, which an empty text has not
+            return [i if word else [space] for word, i in zip(words, ids, strict=True)]
+
         encode_parts = PartEncoder(encode_words)
         for batch in batches:
             for part in text_slices(batch):
                 texts = part.column("text")
-                strings = texts.to_pylist()
-                found: list[np.ndarray | None] = [None] * len(strings)
+                n = len(texts)
+                found: list[np.ndarray | list[int]] = [[]] * n
+                same, back = np.ones(n, bool), np.ones(n, bool)
                 # runs of spaces can share a piece, so such texts are encoded whole
-                single = pc.invert(pc.match_substring_regex(texts, f"^ |  |{SPACE}")) if by_word else pa.array([False] * len(strings))
+                single = pc.invert(pc.match_substring_regex(texts, f"^ |  |{SPACE}")) if by_word else pa.array([False] * n)
                 single = pc.and_(single, pc.greater(pc.binary_length(texts), 0)).to_numpy(zero_copy_only=False)
                 if single.any():
                     words = pc.split_pattern(texts.filter(pa.array(single)), " ")
-                    ids, ends = encode_parts(words.flatten())
-                    cuts = ends[np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])]
-                    for i, low, high in zip(np.flatnonzero(single), cuts[:-1], cuts[1:], strict=True):
+                    flat, lengths = words.flatten(), words.value_lengths().to_numpy()
+                    ids, ends = encode_parts(flat)
+                    cuts = ends[np.concatenate([[0], np.cumsum(lengths)])]
+                    places = np.flatnonzero(single)
+                    for i, low, high in zip(places, cuts[:-1], cuts[1:], strict=True):
                         found[i] = ids[low:high]
+                    for flags, exceptions in ((same, different), (back, changed)):
+                        if exceptions:
+                            bad = pc.is_in(flat, value_set=pa.array(list(exceptions), pa.string())).to_numpy(zero_copy_only=False)
+                            flags[np.repeat(places, lengths)[bad]] = False
                 others = np.flatnonzero(~single)
-                for i, ids in zip(others, encode([strings[i] for i in others]), strict=True):
-                    found[i] = np.array(ids, np.int64)
-                expected = processor.encode(strings, num_threads=threads)
-                same = [len(a) == len(b) and bool((a == np.array(b, np.int64)).all()) for a, b in zip(found, expected, strict=True)]
-                decoded = tokenizer.decode_batch(expected, skip_special_tokens=False)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), texts, _lists([a if ok else b for a, b, ok in zip(found, expected, same, strict=True)]), pa.array(same),
-                     pa.array([a == b for a, b in zip(decoded, strings, strict=True)])],
-                    ["doc_id", "text", "ids", "same_ids", "round_trip"],
-                )
+                whole, same[others], back[others] = encode_whole(texts.take(pa.array(others)).to_pylist())
+                for i, ids in zip(others, whole, strict=True):
+                    found[i] = ids
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), texts, _lists(found), pa.array(same), pa.array(back)],
+                                                 ["doc_id", "text", "ids", "same_ids", "round_trip"])
 
     return rows.mapInArrow(run, "doc_id long, text string, ids array<int>, same_ids boolean, round_trip boolean")
 

@@ -91,9 +91,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
     n_sequences, first_token`` (tokens of all parts before). A part is named by the task attempt
     that wrote it, so a repeated task leaves an unlisted file and never a mixed one.
 
-    White space that leaves no token is dropped first, and each distinct word
-    is encoded once, in lower case if case leaves no trace either; tokenizers that encode white
-    space get the whole texts.
+    White space that leaves no token is dropped first, and each distinct word is encoded once; ASCII
+    words in lower case if case leaves no trace either. Tokenizers that encode white space get the
+    whole texts.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -124,7 +124,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
                 column = texts.column("text")
                 parts, offsets = split_words(column) if by_word else (column, np.arange(len(column) + 1))
                 if any_case and not any(pc.any(pc.match_substring(column, s)).as_py() for s in signs):
-                    parts = pc.ascii_lower(parts)
+                    # letters may join a mark that follows them, so only words without marks change case here
+                    parts = pc.if_else(pc.string_is_ascii(parts), pc.ascii_lower(parts), parts)
                 ids, part_offsets = encode_parts(parts)
                 cuts = part_offsets[offsets]
                 starts = out.total + cuts[:-1] + np.arange(len(column))
