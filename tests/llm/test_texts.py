@@ -1,6 +1,8 @@
+import gzip
 import os
 import re
 import string
+import time
 import unicodedata
 import zlib
 from itertools import combinations
@@ -13,12 +15,13 @@ from tokenizers import Tokenizer
 
 from tests.llm.conftest import LONG, make_docs
 from warehouse_etl.llm import language_evidence as languages
+from warehouse_etl.llm import web_derivatives
 from warehouse_etl.llm.benchmark_overlap import benchmark_overlap
 from warehouse_etl.llm.licence_scan import licence_scan
 from warehouse_etl.llm.piece_tokenizer import encode_texts
 from warehouse_etl.llm.quality_model import fit, passage_features
 from warehouse_etl.llm.token_files import open_sequences, read_token_files, write_token_files
-from warehouse_etl.llm.web_derivatives import as_warc, derive_records
+from warehouse_etl.llm.web_derivatives import as_warc, derive_records, plain_text
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizer files")
@@ -172,6 +175,28 @@ def test_attention_finds_the_bad_passage():
     assert ((score[40:60] >= 0.5) == labels[40:60]).all() and ((score >= 0) & (score <= 1)).all()
 
 
+@pytest.mark.parametrize("mark", ["<!--", "<script>", "<", "<a ", "<title>", "<title", "<![CDATA[", "<style", "</script ", "<p"])
+def test_pages_without_ends_take_little_time(mark):
+    page = "<p>Hello</p>" + mark * (1_000_000 // len(mark))
+    start = time.process_time()
+    assert plain_text(page).startswith("Hello")
+    web_derivatives._title_and_links(page)
+    web_derivatives._title_and_links(page + ">")
+    assert time.process_time() - start < 5
+
+
+def test_coded_bodies_and_missing_ids(spark):
+    page = b"<p>ab</p><!-- x --><p>cde</p>"
+    chunked = b"5\r\n<p>ab\r\n%x;x=1\r\n%s\r\n0\r\n\r\n" % (len(page) - 5, page[5:])
+    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n"
+    bodies = [(b"Transfer-Encoding: chunked\r\n", chunked), (b"Content-Encoding: gzip\r\n", gzip.compress(page)), (b"Content-Encoding: deflate\r\n", zlib.compress(page)),
+              (b"Content-Encoding: gzip\r\n", page), (b"Transfer-Encoding: chunked\r\n", page), (b"", page)]
+    data = spark.createDataFrame([(i, None, head + coding + b"\r\n" + body) for i, (coding, body) in enumerate(bodies)], "key long, headers map<string,string>, block binary")
+    found = derive_records(data).collect()
+    assert [r["content"] for r in found if r["warc_type"] == "conversion"] == ["ab\ncde"] * len(bodies)
+    assert len({r["record_id"] for r in found}) == len(found) == 2 * len(bodies)
+
+
 def test_web_derivatives_point_to_their_response(spark):
     page = "<html><head><title>A &amp; B</title></head><body><p>Hello<br>w&ouml;rld</p><script>x()</script><a href='/n'>next</a></body></html>"
     headers = {"WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": "http://a.example/", "WARC-Date": "2026-01-01T00:00:00Z", "WARC-Payload-Digest": "sha1:ABC"}

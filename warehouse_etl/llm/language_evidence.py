@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from warehouse_etl.llm.tables import read_table, stored
 from warehouse_etl.llm.text_batches import text_slices
+from warehouse_etl.llm.web_derivatives import plain_text
 from warehouse_etl.session import bounded_broadcast
 
 #: Tags that name no language: empty, uncoded, several, undetermined, none.
@@ -181,10 +182,17 @@ def document_evidence(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
 def page_evidence(pages: DataFrame) -> DataFrame:
     """Web pages as evidence: visible text, the language of the html tag, the address's suffix and host."""
     host = F.lower(F.expr("try_parse_url(url, 'HOST')"))
-    declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\slang=[\"']?([a-z]{2,3})", 1))
-    hidden = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
-    return pages.select(F.col("page_id").cast("long").alias("id"), F.regexp_replace("html", hidden, " ").alias("text"),
-                        F.nullif(declared, F.lit("")).alias("declared"), F.substring_index(host, ".", -1).alias("suffix"), host.alias("host"))
+    declared = F.lower(F.regexp_extract("html", r"(?i)<html[^<>]*\slang=[\"']?([a-z]{2,3})", 1))
+    suffix = F.substring_index(host, ".", -1)
+    rows = pages.select(F.col("page_id").cast("long").alias("id"), F.coalesce("html", F.lit("")).alias("text"),
+                        F.nullif(declared, F.lit("")).alias("declared"), suffix.alias("suffix"), host.alias("host"))
+
+    def visible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                yield part.set_column(1, "text", pa.array(map(plain_text, part.column("text").to_pylist()), pa.string()))
+
+    return rows.mapInArrow(visible, rows.schema)
 
 
 def languages_of_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
