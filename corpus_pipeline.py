@@ -3,6 +3,10 @@
 Each stage takes the documents that the stage before it kept and returns those that it keeps, with
 all their columns; the last one returns their token ids. Between stages the documents are stored
 as Parquet in the session's shared folder.
+
+Documents whose id is null or repeats are told apart and judged each on its own text; of equal
+copies the first row as read then stays, otherwise the one with the smallest id. Null and empty
+texts have no language and go at the first stage. Further columns are kept up to the last stage.
 """
 
 from __future__ import annotations
@@ -19,7 +23,10 @@ from warehouse_etl.llm.tables import read_table, stored, with_unique_key
 
 
 def _only(docs: DataFrame, key: str, ids: DataFrame, columns: list[str], how: str = "left_semi") -> DataFrame:
-    return docs.join(ids.select(F.col("doc_id").alias("chosen_id")), F.col(key) == F.col("chosen_id"), how).select(*columns)
+    chosen = "chosen_id"
+    while chosen in docs.columns:
+        chosen += "_"
+    return docs.join(ids.select(F.col("doc_id").alias(chosen)), F.col(key) == F.col(chosen), how).select(*columns)
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
