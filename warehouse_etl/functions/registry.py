@@ -15,6 +15,7 @@ from types import ModuleType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType
+from pyspark.sql.udtf import UserDefinedTableFunction
 
 
 def module_functions(module: ModuleType) -> dict[str, object]:
@@ -46,6 +47,19 @@ def register_functions(
     return chosen
 
 
+def register_table_functions(spark: SparkSession, module: ModuleType, names: Iterable[str] | None = None) -> list[str]:
+    """Register the table functions of ``module`` (classes made with ``udtf``) under their names.
+
+    SQL jobs then call them in ``FROM``, with ``LATERAL`` once for each row. An unknown name raises
+    KeyError.
+    """
+    available = {name: f for name, f in vars(module).items() if isinstance(f, UserDefinedTableFunction)}
+    chosen = list(available) if names is None else list(names)
+    for name in chosen:
+        spark.udtf.register(name, available[name])
+    return chosen
+
+
 def add_columns(df: DataFrame, left: str, right: str, output: str) -> DataFrame:
     """Native ``left + right``: numbers add, strings and arrays concatenate; NULL gives NULL."""
     lt = df.schema[left].dataType

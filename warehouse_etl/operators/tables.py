@@ -55,6 +55,17 @@ def write_table(
     return table
 
 
+def store_by_key(df: DataFrame, table: str, *, key: str, buckets: int) -> str:
+    """Store ``df`` as ``table``, dealt into ``buckets`` files by ``key`` and sorted by it.
+
+    Tables stored by their keys in equally many buckets are joined and grouped on them without a
+    shuffle. An existing table is replaced.
+    """
+    check_target(table)
+    df.repartition(buckets, key).write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+    return table
+
+
 def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> str:
     """Replace only the partitions present in ``df``; every other partition stays untouched.
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from warehouse_etl.operators.tables import write_table
 from warehouse_etl.sources.ingest import CORRUPT, ingest_json, ingest_text_files, typed_json
-from warehouse_etl.streaming.landing import ANY_AGE, land_stream
+from warehouse_etl.streaming.landing import ANY_AGE, folder_table, land_stream
 
 RUN_EVENTS_SCHEMA = (
     "event_id bigint, run_id bigint, job string, event string, ts string, host string, msg string, "
@@ -30,9 +31,12 @@ def load_run_events(spark: SparkSession, path: str, table: str = "ods.run_events
 
 
 def load_step_logs(spark: SparkSession, path: str, table: str = "ods.step_log") -> tuple[DataFrame, DataFrame]:
-    """Load every 13-field step log file under ``path``; returns the table and the failed files."""
-    failed = ingest_text_files(spark, path, table, width=13)
-    return spark.table(table), failed
+    """Load every 13-field step log file under ``path``; returns the table and the failed files.
+
+    Failed files and their reasons are also appended to ``<table>_failed_files``.
+    """
+    failed = write_table(ingest_text_files(spark, path, table, width=13), f"{table}_failed_files")
+    return spark.table(table), spark.table(failed)
 
 
 def incremental_run_events(spark: SparkSession, landing: str, output: str, checkpoint: str) -> None:
@@ -45,6 +49,7 @@ def incremental_run_events(spark: SparkSession, landing: str, output: str, check
         raise query.exception()
 
 
-def read_run_events(spark: SparkSession, output: str) -> DataFrame:
-    schema = StructType.fromDDL(RUN_EVENTS_SCHEMA.replace("dt string", f"{CORRUPT} string, dt string"))
-    return spark.read.schema(schema).parquet(output).select(*RUN_EVENTS_COLUMNS)
+def run_events_table(spark: SparkSession, output: str, table: str) -> DataFrame:
+    """The rows loaded into ``output`` so far, as catalog ``table`` partitioned by ``dt``."""
+    schema = RUN_EVENTS_SCHEMA.replace("dt string", f"{CORRUPT} string, dt string")
+    return folder_table(spark, table, output, schema, "dt").select(*RUN_EVENTS_COLUMNS)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from warehouse_etl.functions import shipped
-from warehouse_etl.functions.registry import register_functions
+from warehouse_etl.functions import shipped, shipped_tables
+from warehouse_etl.functions.registry import register_functions, register_table_functions
 from warehouse_etl.operators.jobs import run_job
+from warehouse_etl.operators.runs import normalized_status
 from warehouse_etl.sources.tables import read_table
 
 UDF_JOB = """
@@ -41,3 +43,18 @@ def register_udfs(spark: SparkSession, data_dir: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+FRAMES_JOB = """
+SELECT e.log_id, e.run_id, f.*
+FROM $source$ e, LATERAL stack_frames(e.log_text) f
+"""
+
+
+def error_stack_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stack frames in the texts of error log rows, to find the code that fails."""
+    register_table_functions(spark, shipped_tables, ["stack_frames"])
+    errors = read_table(spark, data_dir, "run_log").where((normalized_status() == "error") & F.col("log_text").isNotNull())
+    once = errors.groupBy("log_id").agg(F.any_value(F.struct("run_id", "log_text")).alias("row")).select("log_id", "row.*")
+    once.createOrReplaceTempView("error_texts")
+    return run_job(spark, FRAMES_JOB, {"source": "error_texts"}).results[-1]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warehouse_etl.operators.jobs import run_job
-from warehouse_etl.operators.tables import overwrite_partitions
+from warehouse_etl.operators.tables import overwrite_partitions, store_by_key
 from warehouse_etl.session import target_database
 from warehouse_etl.sources.tables import read_table
 
@@ -152,3 +152,33 @@ SELECT strftime(d, '%Y-%m-%d') AS dt, user_id, count(*) AS events, count(*) FILT
   sum(value) FILTER (event_type = 'purchase') AS revenue, max(ts) AS last_ts
 FROM days JOIN e ON e.day <= d GROUP BY ALL
 """
+
+
+ROWS_PER_BUCKET = 2_000_000
+
+
+def fulfilment(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per order with its number of lines, returns, shipping dates and net value."""
+    count = lambda condition: F.count(F.when(condition, 1))
+    per_order = lines.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(
+        count(F.lit(True)).alias("lines"), count(F.col("l_returnflag") == "R").alias("returned_lines"),
+        F.min("l_shipdate").alias("first_ship"), F.max("l_shipdate").alias("last_ship"),
+        F.sum(F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("net_value"),
+    )
+    return orders.join(per_order, "o_orderkey", "left").select(
+        "o_orderkey", "o_custkey", "o_orderdate", F.coalesce("lines", F.lit(0)).alias("lines"),
+        F.coalesce("returned_lines", F.lit(0)).alias("returned_lines"), "first_ship", "last_ship",
+        F.date_diff("first_ship", "o_orderdate").alias("wait_days"), "net_value",
+    )
+
+
+def order_fulfilment_fact(spark: SparkSession, data_dir: str, db: str | None = None) -> DataFrame:
+    """Store orders and order lines by order key and build the fulfilment of each order from them.
+
+    The number of buckets follows the number of lines, so buckets keep their size as tables grow.
+    """
+    orders, lines = read_table(spark, data_dir, "orders"), read_table(spark, data_dir, "lineitem")
+    buckets = max(8, -(-lines.count() // ROWS_PER_BUCKET))
+    db = target_database(spark, db, "fulfilment")
+    by_key = lambda df, name, key: spark.table(store_by_key(df, f"{db}.{name}", key=key, buckets=buckets))
+    return fulfilment(by_key(orders, "orders", "o_orderkey"), by_key(lines, "order_lines", "l_orderkey"))
