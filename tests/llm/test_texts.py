@@ -1,5 +1,6 @@
 import gzip
 import os
+import random
 import re
 import string
 import time
@@ -17,7 +18,7 @@ from tests.llm.conftest import LONG, make_docs
 from warehouse_etl.llm import language_evidence as languages
 from warehouse_etl.llm import web_derivatives
 from warehouse_etl.llm.benchmark_overlap import benchmark_overlap
-from warehouse_etl.llm.licence_scan import licence_scan
+from warehouse_etl.llm.licence_scan import MIN_COVER, NOTICES, PHRASES, licence_scan
 from warehouse_etl.llm.piece_tokenizer import encode_texts
 from warehouse_etl.llm.quality_model import fit, passage_features
 from warehouse_etl.llm.token_files import open_sequences, read_token_files, write_token_files
@@ -105,6 +106,30 @@ def test_licences(spark, odd_docs):
     assert licence_scan(odd_docs.limit(0)).collect() == []
 
 
+def test_notices_are_labelled_and_mentions_are_not(spark):
+    mentions = [f"we talked about {phrase} for a while" for _, _, phrase in NOTICES]
+    found = licence_scan(make_docs(spark, [notice for _, notice, _ in NOTICES] + mentions + ["Licensed under CC BY-SA 4.0."])).collect()
+    found = {r["doc_id"]: r for r in found}
+    for i, (label, _, _) in enumerate(NOTICES):
+        notice, mention = found[i], found[i + len(NOTICES)]
+        assert set(notice["labels"].split(",")) == {label, *filter(None, notice["base_labels"].split(","))} and notice["score"] > 0.99
+        assert mention["labels"] == mention["base_labels"] and mention["score"] < MIN_COVER
+    assert found[2 * len(NOTICES)]["labels"] == "cc-by-sa"
+
+
+def test_licence_phrases_equal_a_plain_search(spark):
+    rng = random.Random(11)
+    words = ["MIT", "license", "License", "apache", "general", "public", "é", "the"]
+    texts = ["".join(rng.choice(words) + rng.choice([" ", "-", "\n", ", "]) for _ in range(rng.randrange(40))) for _ in range(200)]
+    found = {r["doc_id"]: r for r in licence_scan(make_docs(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        plain = re.findall(r"[0-9a-z\x80-\U0010ffff]+", text.lower())
+        places = [(n, label) for phrase, label in PHRASES.items() for n in range(len(plain)) if plain[n : n + len(phrase.split())] == phrase.split()]
+        starts = [n for n, _ in places]
+        expected = (len(plain), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places})))
+        assert tuple(found[i])[1:6] == expected
+
+
 def test_benchmark_passages_survive_replaced_words(spark, odd_docs):
     item = [f"term{i}" for i in range(30)]
     changed = [w if i % 7 else "other" for i, w in enumerate(item)]

@@ -16,55 +16,71 @@ PHRASES = {
     "general public license": "gpl",
 }
 
-#: Opening words of licence notices: label, notice, and the phrase that must be there word for word.
+#: Short statements that put a text under a licence, with their labels.
+STATEMENTS = {
+    "licensed under cc by 4": "cc-by",
+    "licensed under cc by sa 4": "cc-by-sa",
+    "licensed under cc by nc 4": "cc-by-nc",
+    "licensed under a creative commons": "cc",
+}
+
+#: Words of the usual licence notices: label, notice, and the phrase that must be there word for word.
 NOTICES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
-            " documentation files to deal in the software without restriction", "free of charge to any person"),
-    ("apache", "licensed under the apache license version 2 0 you may not use this file except in compliance with the license",
-     "apache license"),
+            " documentation files the software to deal in the software without restriction including without limitation the"
+            " rights to use copy modify merge publish distribute sublicense and or sell copies of the software",
+     "free of charge to any person"),
+    ("apache", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with"
+               " the license you may obtain a copy of the license at http www apache org licenses license 2 0 unless required by"
+               " applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"
+               " without warranties or conditions of any kind either express or implied", "apache license"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general"
-            " public license as published by the free software foundation", "gnu general public license"),
-    ("lgpl", "under the terms of the gnu lesser general public license", "lesser general public license"),
-    ("agpl", "under the terms of the gnu affero general public license", "affero general public license"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+            " public license as published by the free software foundation either version 3 of the license or at your option any"
+            " later version", "gnu general public license"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general"
+             " public license as published by the free software foundation either version 2 1 of the license or at your option"
+             " any later version", "gnu lesser general public license"),
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general"
+             " public license as published by the free software foundation either version 3 of the license or at your option any"
+             " later version", "gnu affero general public license"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not"
+            " distributed with this file you can obtain one at http mozilla org mpl 2 0", "mozilla public license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that"
-            " the following conditions are met", "redistribution and use in source and binary forms"),
+            " the following conditions are met redistributions of source code must retain the above copyright notice this list of"
+            " conditions and the following disclaimer", "redistribution and use in source and binary forms"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
-            " granted", "for any purpose with or without fee"),
-    ("cc-by", "licensed under cc by 4 0", "licensed under cc by 4"),
-    ("cc-by-sa", "licensed under cc by sa 4 0", "licensed under cc by sa"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "licensed under cc by nc"),
-    ("cc", "this work is licensed under a creative commons attribution license", "creative commons"),
+            " granted provided that the above copyright notice and this permission notice appear in all copies",
+     "for any purpose with or without fee"),
 )
 WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 ANY_CASE_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
-RARE_WORDS = 4
+RARE_WORDS = 8
 MIN_COVER = 0.5
-PHRASE_SCORE = 0.5
+PHRASE_SCORE = 0.25
 
 
 def licence_scan(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", min_cover: float = MIN_COVER) -> DataFrame:
     """Label the licences that each text names or quotes.
 
     ASCII letters are lower-cased; digits, ASCII letters and all other characters beyond ASCII make
-    words. The inverse document frequency of every licence word is counted over all texts. Each
-    notice is indexed by its ``RARE_WORDS`` rarest words and those of its mandatory phrase. Words of
-    a text that agree with a notice at the same relative position are added up by weight; the notice
-    counts if they reach ``min_cover`` of its indexed weight and its phrase is complete.
+    words. The inverse document frequency of every licence word is counted over all texts. A notice
+    is indexed by the ``RARE_WORDS`` rarest words around its mandatory phrase, and by the phrase. Each
+    text looks up the rare words that it holds; those standing where the notice has them are added up
+    by weight. The notice counts if they reach ``min_cover`` of all its rare words and its phrase is
+    complete, so a text that only mentions the phrase is not taken for the notice.
 
     Returns one row per input row: ``doc_id, n_words, n_base`` (places of a licence phrase),
     ``first_word, last_word`` (smallest and largest start, null without one), ``base_labels,
     labels`` (sorted, comma-joined, empty if none) and ``score``: the best cover of a notice,
-    ``PHRASE_SCORE`` at least if a phrase is there, else 0. Null texts count as empty.
+    ``PHRASE_SCORE`` if there is only a phrase or a short statement, else 0. Null texts count as empty.
     """
     spark = docs.sparkSession
-    entries = [(label, phrase, phrase, True) for phrase, label in PHRASES.items()]
-    entries += [(label, notice, phrase, False) for label, notice, phrase in NOTICES]
+    entries = [(label, phrase, phrase) for phrases in (PHRASES, STATEMENTS) for phrase, label in phrases.items()] + list(NOTICES)
     postings = []
-    for number, (label, notice, phrase, base) in enumerate(entries):
+    for number, (label, notice, phrase) in enumerate(entries):
         words, needed = notice.split(), phrase.split()
         start = next(i for i in range(len(words)) if words[i : i + len(needed)] == needed)
-        postings += [(number, label, base, word, i, start <= i < start + len(needed)) for i, word in enumerate(words)]
+        postings += [(number, label, number < len(PHRASES), word, i, start <= i < start + len(needed)) for i, word in enumerate(words)]
     vocabulary = sorted({p[3] for p in postings})
 
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
@@ -73,19 +89,20 @@ def licence_scan(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     seen = {r["word"]: r["n"] for r in present.groupBy("word").agg(F.count("*").alias("n")).collect()}  # one row per licence word
     rarest = {}
     for number in range(len(entries)):
-        words = {p[3] for p in postings if p[0] == number} & seen.keys()
+        words = {p[3] for p in postings if p[0] == number and not p[5]} & seen.keys()
         rarest[number] = set(sorted(words, key=lambda w: (seen.get(w, 0), w))[:RARE_WORDS])
     index = [p for p in postings if p[5] or p[3] in rarest[p[0]]]
     table = spark.createDataFrame(index, "notice int, label string, base boolean, word string, offset int, needed boolean")
     documents = F.lit(float(max([1, *seen.values()])))
     counts = spark.createDataFrame([(w, float(seen.get(w, 0))) for w in vocabulary], "word string, n double")
     table = table.join(counts, "word").withColumn("weight", F.log1p(documents / (F.col("n") + 1))).drop("n")
-    totals = table.groupBy("notice").agg(F.sum("weight").alias("total"), F.count_if("needed").alias("phrase_words"))
+    rare_weight = F.sum(F.when(~F.col("needed"), F.col("weight")))
+    totals = table.groupBy("notice").agg(rare_weight.alias("total"), F.count_if("needed").alias("phrase_words"))
     table = table.join(totals, "notice")
 
     # A text without the rarest word of any phrase holds no notice; only the others are cut into words.
     # Words of a few letters are left out here, as they stand inside many others.
-    lookups = {min(phrase.split(), key=lambda w: (len(w) < 5, seen.get(w, 0), w)) for _, _, phrase, _ in entries}
+    lookups = {min(phrase.split(), key=lambda w: (len(w) < 5, seen.get(w, 0), w)) for _, _, phrase in entries}
     indexed = sorted({p[3] for p in index})
     exact = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     found = F.transform(words_of(exact), lambda w, i: F.when(w.isin(indexed), F.struct(w.alias("word"), i.alias("at"))))
@@ -99,16 +116,17 @@ def licence_scan(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     )
     agreeing = scanned.select("row", F.inline("found")).join(F.broadcast(table), "word")
     places = agreeing.groupBy("row", "notice", (F.col("at") - F.col("offset")).alias("start")).agg(
-        F.first("label").alias("label"), F.first("base").alias("base"), (F.sum("weight") / F.first("total")).alias("cover"),
+        F.first("label").alias("label"), F.first("base").alias("base"), F.coalesce(rare_weight / F.first("total"), F.lit(0.0)).alias("cover"),
         (F.count_if("needed") == F.first("phrase_words")).alias("complete"),
-    ).where(F.col("complete") & (F.col("base") | (F.col("cover") >= min_cover)))
+    ).withColumn("named", F.col("notice") < len(PHRASES) + len(STATEMENTS))
+    places = places.where(F.col("complete") & (F.col("named") | (F.col("cover") >= min_cover)))
 
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     base, start = F.col("base"), F.col("start").cast("long")
     by_row = places.groupBy("row").agg(
         F.count_if(base).alias("n_base"), F.min(F.when(base, start)).alias("first_word"), F.max(F.when(base, start)).alias("last_word"),
         joined(F.collect_set(F.when(base, F.col("label")))).alias("base_labels"), joined(F.collect_set("label")).alias("labels"),
-        F.max(F.when(base, F.lit(PHRASE_SCORE)).otherwise(F.least(F.col("cover"), F.lit(1.0)))).alias("score"),
+        F.max(F.when(F.col("named"), F.lit(PHRASE_SCORE)).otherwise(F.least(F.col("cover"), F.lit(1.0)))).alias("score"),
     )
     return scanned.drop("found").join(by_row, "row", "left").drop("row").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
