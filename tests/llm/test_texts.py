@@ -20,7 +20,7 @@ from warehouse_etl.llm import web_derivatives
 from warehouse_etl.llm.benchmark_overlap import benchmark_overlap
 from warehouse_etl.llm.licence_scan import MIN_COVER, NOTICES, PHRASES, licence_scan
 from warehouse_etl.llm.piece_tokenizer import encode_texts
-from warehouse_etl.llm.quality_model import fit, passage_features
+from warehouse_etl.llm.quality_model import document_quality, fit, passage_features, quality_scores, train
 from warehouse_etl.llm.token_files import open_sequences, read_token_files, write_token_files
 from warehouse_etl.llm.web_derivatives import as_warc, derive_records, plain_text
 
@@ -200,6 +200,36 @@ def test_attention_finds_the_bad_passage():
     assert ((score[40:60] >= 0.5) == labels[40:60]).all() and ((score >= 0) & (score <= 1)).all()
 
 
+def test_shuffled_texts_score_lower():
+    rng = random.Random(2)
+    pairs = [("old", "house"), ("green", "tree"), ("cold", "water"), ("bright", "day"), ("long", "road"), ("small", "bird")]
+    texts = []
+    for i in range(400):
+        words = [w for pair in rng.choices(pairs, k=60) for w in ("the", *pair)]
+        if i % 2 == 0:
+            rng.shuffle(words)
+        texts.append(" ".join(words))
+    features, offsets = passage_features(pa.array(texts))
+    labels = np.arange(400) % 2
+    model = fit(features[: offsets[300]], offsets[:301], labels[:300])
+    score = model.forward(features, offsets)["score"][300:]
+    assert ((score >= 0.5) == labels[300:]).mean() > 0.95
+
+
+def test_quality_of_labelled_and_unlabelled_tables(spark, odd_docs, tmp_path):
+    texts = [f"a calm text number {i} about rivers and hills" if i % 2 else f"WIN!! ${i} $$$ NOW!!" for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(None, 1), (5, None)], "doc_id long, quality int")
+    make_docs(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    rows = document_quality(spark, str(tmp_path)).collect()
+    assert len(rows) == 200 and all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0) for r in rows)
+    assert all(r["predicted"] == r["doc_id"] % 2 == (r["score"] >= 0.3) for r in rows if r["held_out"])
+
+    untrained = train(odd_docs, labels.limit(0))
+    assert {r["score"] for r in quality_scores(odd_docs, untrained).collect()} == {0.5}
+    assert quality_scores(odd_docs.limit(0), untrained).collect() == []
+
+
 @pytest.mark.parametrize("mark", ["<!--", "<script>", "<", "<a ", "<title>", "<title", "<![CDATA[", "<style", "</script ", "<p"])
 def test_pages_without_ends_take_little_time(mark):
     page = "<p>Hello</p>" + mark * (1_000_000 // len(mark))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,17 @@ PASSAGE_WORDS = 32
 HIDDEN = 16
 STEPS = 250
 TRAINING_ROWS = 1500
+TRAINING_BYTES = 16384
 THRESHOLD = 0.3
 #: Kinds of bytes whose share in a passage is a feature.
 BYTE_KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!", b"|", b"#$%&*", b".,;:?", b"@/\\_=+~^<>", b"\"'()[]{}-")
-FEATURES = len(BYTE_KINDS) + 6
+#: Pairs of neighbouring words are counted in this many hashed groups.
+PAIR_GROUPS = 64
+FEATURES = len(BYTE_KINDS) + 6 + PAIR_GROUPS
 
 
 def passage_features(texts: pa.Array, passage_words: int = PASSAGE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Describe each passage of ``passage_words`` words by its characters and its repeated words.
+    """Describe each passage of ``passage_words`` words by its word pairs, characters and repeated words.
 
     Returns the features of all passages and ``len(texts) + 1`` offsets. A text without words is
     one passage of zeros.
@@ -51,7 +55,8 @@ def passage_features(texts: pa.Array, passage_words: int = PASSAGE_WORDS) -> tup
             features[full, k] = np.add.reduceat(table[data], cuts, dtype=np.int32) / length
         k = len(BYTE_KINDS)
         features[full, k] = np.add.reduceat((data > 127).view(np.uint8), cuts, dtype=np.int32) / length
-        code = words.dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        coded = words.dictionary_encode()
+        code = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         passage = np.repeat(np.arange(int(full.sum())), (last - first)[full])
         distinct = np.unique(passage * (len(code) + 1) + code) // (len(code) + 1)
         features[full, k + 1] = np.bincount(distinct, minlength=int(full.sum())) / held
@@ -60,6 +65,10 @@ def passage_features(texts: pa.Array, passage_words: int = PASSAGE_WORDS) -> tup
         features[full, k + 3] = np.add.reduceat(same, first[full]) / held
         features[full, k + 4] = held / passage_words
         features[full, k + 5] = np.add.reduceat((sizes == 1).astype(np.int32), first[full]) / held
+        hashes = np.array([crc32(w) for w in coded.dictionary.cast(pa.binary()).to_pylist()], np.int64)[code]
+        pair = (hashes[:-1] * 31 + hashes[1:]) % PAIR_GROUPS + passage[:-1] * PAIR_GROUPS
+        counts = np.bincount(pair[passage[:-1] == passage[1:]], minlength=int(full.sum()) * PAIR_GROUPS)
+        features[full, k + 6 :] = counts.reshape(-1, PAIR_GROUPS) / held[:, None]
     return features, np.concatenate([[0], ends])
 
 
@@ -74,7 +83,7 @@ class AttentionModel:
         rng = np.random.default_rng(seed)
         self.mean, self.scale = mean, scale
         shapes = {"encode": (FEATURES + 1, hidden), "value": (hidden, hidden), "gate": (hidden, hidden), "attend": (hidden,), "score": (hidden + 1,)}
-        self.weights = {k: rng.normal(0, 0.3, s) for k, s in shapes.items()}
+        self.weights = {k: rng.normal(0, 1.2 / np.sqrt(s[0]), s) for k, s in shapes.items()}
 
     def forward(self, features: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
         w, starts = self.weights, offsets[:-1]
@@ -107,7 +116,8 @@ class AttentionModel:
 
 def fit(features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int = STEPS, rate: float = 0.03) -> AttentionModel:
     """Fit an ``AttentionModel`` to labelled documents by full-batch Adam."""
-    model = AttentionModel(features.mean(0), features.std(0) + 1e-3)
+    least = np.repeat([1e-3, 5e-2], [FEATURES - PAIR_GROUPS, PAIR_GROUPS])  # a few rare word pairs must not outweigh the rest
+    model = AttentionModel(features.mean(0), features.std(0) + least)
     first = {k: np.zeros_like(v) for k, v in model.weights.items()}
     second = {k: np.zeros_like(v) for k, v in model.weights.items()}
     for step in range(1, steps + 1):
@@ -124,15 +134,20 @@ def held_out(id_column: str = "doc_id") -> Column:
     return F.crc32(F.encode(F.coalesce(F.col(id_column).cast("string"), F.lit("")), "UTF-8")) % 5 == 0
 
 
-def train(docs: DataFrame, labels: DataFrame, *, rows_per_class: int = TRAINING_ROWS) -> AttentionModel:
+def train(
+    docs: DataFrame, labels: DataFrame, *, rows_per_class: int = TRAINING_ROWS, longest: int = TRAINING_BYTES
+) -> AttentionModel:
     """Fit on at most ``rows_per_class`` labelled documents of each class, none of them held out.
 
-    The sample follows a hash of the ids, so it is the same on every run. Only its passage features
-    reach the machine that fits the model.
+    The sample follows a hash of the ids, so it is the same on every run. Texts of more than
+    ``longest`` bytes are left out of it, which bounds the passage features sent to the machine that
+    fits the model. Labels other than 0 and 1 do not count; null texts are empty. Without any
+    labelled document the model gives every text 0.5.
     """
     usable = labels.where(~held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
     by_hash = lambda label: usable.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class)
-    sample = docs.select("doc_id", "text").join(F.broadcast(by_hash(0).unionByName(by_hash(1))), "doc_id")
+    short = docs.select("doc_id", "text").where(F.coalesce(F.octet_length("text"), F.lit(0)) <= longest)
+    sample = short.join(F.broadcast(by_hash(0).unionByName(by_hash(1))), "doc_id")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +158,9 @@ def train(docs: DataFrame, labels: DataFrame, *, rows_per_class: int = TRAINING_
 
     rows = sorted(sample.mapInArrow(describe, "doc_id long, quality int, passages binary").collect())
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        model = AttentionModel(np.zeros(FEATURES), np.ones(FEATURES))
+        model.weights["score"][:] = 0
+        return model
     bags = [np.frombuffer(r["passages"], np.float32).reshape(-1, FEATURES) for r in rows]
     offsets = np.concatenate([[0], np.cumsum([len(b) for b in bags])])
     return fit(np.concatenate(bags).astype(np.float64), offsets, np.array([r["quality"] for r in rows], np.float64))
