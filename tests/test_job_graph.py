@@ -140,3 +140,19 @@ def test_critical_path_follows_latest_upstream_success(spark):
 
     got = {(r.run_date, r.step): r.run_id for r in g.critical_path_daily(spark, d).collect()}
     assert got == expected
+
+
+def test_critical_path_of_many_steps(spark, tmp_path):
+    """Five made-up jobs in a chain, each with two runs a day; the path goes back to the first."""
+    d, jobs = str(tmp_path), 5
+    spark.createDataFrame([(j, [j - 1] if j else []) for j in range(jobs)], "job_id bigint, upstream_ids array<bigint>").write.parquet(f"{d}/etl_jobs.parquet")
+    at = "timestamp_ntz'2026-03-01 00:00:00' + make_interval(0, 0, 0, 0, {}, 0)"
+    spark.range(2 * jobs).selectExpr(
+        "id AS run_id", "id AS log_id", "id div 2 AS job_id", "DATE'2026-03-01' AS run_date", "CAST(NULL AS BIGINT) AS parent_run_id",
+        "'made up' AS job_name", "'end' AS status", "'h' AS host", f"{at.format('CAST(2 * id AS INT)')} AS start_ts",
+        f"{at.format('CAST(2 * id + 1 AS INT)')} AS end_ts", f"{at.format('CAST(2 * id + 1 AS INT)')} AS log_ts",
+        "1L AS lines_read", "1L AS lines_written", "0L AS lines_rejected",
+    ).write.parquet(f"{d}/run_log.parquet")
+    path = job_graph.critical_path_daily(spark, d).orderBy("step").collect()
+    assert [(r.step, r.run_id) for r in path] == [(0, 9), (1, 7), (2, 5), (3, 3), (4, 1)]
+    assert [r.wait_s for r in path] == [3 * 3600.0] * 4 + [None]

@@ -35,12 +35,12 @@ def transitive_closure(edges: DataFrame, *, src: str = "src", dst: str = "dst")
             .join(found, ["src", "dst"], "left_anti")
             .withColumn("hops", F.lit(hops))
         )
-        step = cut_lineage(step)
-        if step.isEmpty():
-            break
+        # read back from the stored pairs: stored on its own, a round may keep filters on columns of
+        # earlier rounds, and Spark cannot plan a union of such tables
         found = cut_lineage(found.unionByName(step))
-        frontier = step
-    return found
+        frontier = found.where(F.col("hops") == hops)
+        if frontier.isEmpty():
+            return found
 
 
 def mutual_groups(closure: DataFrame) -> DataFrame:

@@ -84,8 +84,7 @@ def critical_path_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     no such upstream run. Rows: run_date, step (0 for the last run, counting back), run_id,
     job_id, start_ts, end_ts and wait_s (time between the predecessor's end and this start).
     """
-    jobs = _jobs(spark, data_dir)
-    edges = job_edges(jobs)
+    edges = cut_lineage(job_edges(_jobs(spark, data_dir)))
     ok = cut_lineage(
         run_summary(read_table(spark, data_dir, "run_log"))
         .where((F.col("outcome") == "end") & F.col("end_ts").isNotNull() & F.col("job_id").isNotNull())
@@ -97,6 +96,8 @@ def critical_path_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     path = cut_lineage(last)
     frontier = path
     step = 0
+    # each step is read back from the stored path: a step stored on its own may keep filters on columns
+    # of earlier steps, and Spark cannot plan a union of such tables
     while True:
         step += 1
         cand = (
@@ -122,11 +123,10 @@ def critical_path_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             )
             .select("run_date", F.lit(step).alias("step"), "r.*")
         )
-        cand = cut_lineage(cand)
-        if cand.isEmpty():
-            break
         path = cut_lineage(path.unionByName(cand))
-        frontier = cand
+        frontier = path.where(F.col("step") == step)
+        if frontier.isEmpty():
+            break
     prev = path.select("run_date", (F.col("step") - 1).alias("step"), F.col("end_ts").alias("prev_end"))
     return path.join(prev, ["run_date", "step"], "left").select(
         "run_date",
