@@ -98,3 +98,49 @@ def test_execute_runs_records_status_and_failing_step(spark):
     assert got[1] == (0, 2, None, None)
     assert got[2][:3] == (1, 1, 2) and got[2][3]
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+RUN_COLUMNS = "exec_id bigint, statement_no int, statement string"
+
+
+def test_runs_that_change_no_table_go_side_by_side(spark, monkeypatch):
+    from threading import Barrier
+
+    from warehouse_etl.plans import sql_jobs
+
+    both = Barrier(2, timeout=60)
+
+    def waits_for_the_other(*args, **kw):
+        both.wait()
+        return run_job(*args, **kw)
+
+    monkeypatch.setattr(sql_jobs, "run_job", waits_for_the_other)
+    # made-up runs; the second one's table cannot be made, as its database is missing
+    rendered = spark.createDataFrame([(1, 1, "SELECT 1"), (2, 1, "CREATE TABLE no_such_db.t (a INT) USING parquet")], RUN_COLUMNS)
+    assert {r.exec_id: r.status for r in sql_jobs.execute_runs(spark, rendered).collect()} == {1: 0, 2: 1}
+
+
+def test_runs_read_what_earlier_ones_wrote(spark):
+    from warehouse_etl.plans.sql_jobs import execute_runs
+
+    # made-up runs: the table is there from run 6 to run 11 only
+    texts = {n: ["SELECT * FROM made_by_runs.t"] for n in range(1, 16)}
+    texts[5] = ["CREATE DATABASE made_by_runs"]
+    texts[6] = ["CREATE TABLE made_by_runs.t (a INT) USING parquet", "INSERT INTO made_by_runs.t VALUES (1)"]
+    texts[12] = ["WITH n AS (SELECT 2 AS a) INSERT INTO made_by_runs.t SELECT * FROM n", "DROP DATABASE made_by_runs CASCADE"]
+    rendered = spark.createDataFrame([(n, i, s) for n, run in texts.items() for i, s in enumerate(run)], RUN_COLUMNS)
+    got = {r.exec_id: r.status for r in execute_runs(spark, rendered).collect()}
+    assert got == {n: int(n < 5 or n > 12) for n in texts}
+
+
+def test_first_shared_write():
+    from warehouse_etl.plans.sql_jobs import first_shared_write
+
+    missing = lambda name: name == "gone"
+    own = ["SET a=1", "USE d", "CREATE OR REPLACE TEMPORARY VIEW v AS SELECT 1", "(SELECT 1)", "WITH t AS (SELECT 1) SELECT * FROM t"]
+    assert first_shared_write(own, missing) is None
+    for write in ("INSERT INTO v SELECT 1", "/* c */ create table d.t AS SELECT 1", "DROP TABLE gone.t", "FROM v INSERT INTO d.t SELECT *", "CREATE TABLE gone.d.t (a INT)",
+                  "WITH t AS (SELECT 1) INSERT INTO d.t SELECT * FROM t", "SET spark.sql.catalog.gone=x", "CREATE GLOBAL TEMPORARY VIEW v AS SELECT 1"):
+        assert first_shared_write([*own, write], missing) == len(own), write
+    for failing in ("CREATE TABLE IF NOT EXISTS Gone.t (a INT)", "INSERT OVERWRITE TABLE `gone`.`t` SELECT 1", "INSERT INTO $db$.t SELECT 1"):
+        assert first_shared_write([failing, "DROP TABLE d.t"], missing) is None, failing
