@@ -51,3 +51,11 @@ def test_trailing_window_matches_python(spark):
         frame = [o for o in rows if o[0] == r[0] and r[2] - week <= o[2] <= r[2]]
         expected[r[1]] = (round(sum(o[4] for o in frame), 6), len(frame))
     assert got == expected
+
+
+def test_trailing_window_never_adds_up_a_frame_again(spark, capsys):
+    """A frame that moves with each row costs the square of a busy job's runs; running totals do not."""
+    df = spark.createDataFrame(_runs(20), "job bigint, run bigint, ts timestamp_ntz, bad boolean, x double")
+    trailing_time_window(df, keys=["job"], ts="ts", span_us=WEEK_US, aggregates={"s": F.sum("x")}).explain()
+    frames = capsys.readouterr().out.split("specifiedwindowframe(RangeFrame, ")[1:]
+    assert frames and all(f.startswith("unboundedpreceding") for f in frames)

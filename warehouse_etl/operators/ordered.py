@@ -62,29 +62,40 @@ def trailing_time_window(
     aggregates: dict[str, Column],
     shorter_spans: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Add aggregates over rows of the same key with time in [ts - span, ts] (both ends included).
+    """Add sums and counts over rows of the same key with time in [ts - span, ts] (both ends included).
 
     ``shorter_spans`` names aggregates that look back less far than ``span_us``.
 
-    Rows are sliced into windows of width ``span`` and each row is also copied, as context only,
-    into the next slice; a range window per (key, slice) then sees every row its frame needs.
+    Time is cut into slices as long as the span, so a row's frame is the end of the slice before and
+    the start of its own. Both are running totals, and the work grows with the rows, however many of
+    them a frame holds; a moving frame would add all of its rows up again for each row.
     """
-    keys = list(keys)
-    t = ntz_micros(F.col(ts))
-    base = df.withColumn("__t", t).withColumn("__slice", F.floor(F.col("__t") / F.lit(span_us)).cast("bigint"))
-    # each row once as itself and once as context for the next slice, from a single pass
-    copies = F.explode(
-        F.array(
-            F.struct(F.col("__slice").alias("s"), F.lit(False).alias("ctx")),
-            F.struct((F.col("__slice") + 1).alias("s"), F.lit(True).alias("ctx")),
-        )
+    spans = dict.fromkeys(aggregates, span_us) | (shorter_spans or {})
+    for span in dict.fromkeys(spans.values()):
+        df = _add_trailing(df, list(keys), ts, span, {name: agg for name, agg in aggregates.items() if spans[name] == span})
+    return df
+
+
+def _add_trailing(df: DataFrame, keys: list[str], ts: str, span_us: int, aggregates: dict[str, Column]) -> DataFrame:
+    columns, names = df.columns, list(aggregates)
+    sliced = df.withColumn("__t", ntz_micros(F.col(ts))).withColumn("__slice", F.floor(F.col("__t") / F.lit(span_us)).cast("bigint"))
+    in_slice = Window.partitionBy(*keys, "__slice")
+    forward, backward = (in_slice.orderBy(o).rangeBetween(Window.unboundedPreceding, Window.currentRow) for o in (F.asc("__t"), F.desc("__t")))
+    totals = sliced.select(
+        "*",
+        F.struct(*[agg.over(forward).alias(name) for name, agg in aggregates.items()]).alias("__until"),
+        F.struct(*[agg.over(backward).alias(name) for name, agg in aggregates.items()]).alias("__from"),
     )
-    both = base.select("*", copies.alias("__copy")).select(
-        *[c for c in base.columns if c != "__slice"],
-        F.col("__copy.s").alias("__slice"),
-        F.col("__copy.ctx").alias("__ctx"),
+    # each row leaves its total in its slice and looks up, one span earlier, the total left there
+    row = F.struct(*columns, "__until")
+    left = F.struct(F.col("__t").alias("__at"), F.col("__slice").alias("__in"), F.col("__from").alias("__total"), F.when(F.lit(False), row).alias("__row"))
+    looks = F.struct((F.col("__t") - span_us).alias("__at"), (F.col("__slice") - 1).alias("__in"), F.when(F.lit(False), F.col("__from")).alias("__total"), row.alias("__row"))
+    both = totals.select(*keys, F.inline(F.array(left, looks)))
+    later = Window.partitionBy(*keys, "__in").orderBy(F.desc("__at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.select("__row", F.last("__total", ignorenulls=True).over(later).alias("__total")).where(F.col("__row").isNotNull())
+    own, before = (lambda n: F.col(f"__row.__until.{n}")), (lambda n: F.col(f"__total.{n}"))
+    kinds = {f.name: f.dataType for f in totals.schema["__until"].dataType.fields}
+    return found.select(
+        *[F.col(f"__row.`{c}`") for c in columns],
+        *[F.coalesce(own(n) + before(n), own(n), before(n)).cast(kinds[n]).alias(n) for n in names],
     )
-    w = Window.partitionBy(*keys, "__slice").orderBy("__t")
-    spans = dict.fromkeys(aggregates, span_us) | (shorter_spans or {})
-    out = both.select("*", *[agg.over(w.rangeBetween(-spans[name], 0)).alias(name) for name, agg in aggregates.items()])
-    return out.where(~F.col("__ctx")).drop("__t", "__slice", "__ctx")
