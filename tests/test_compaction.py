@@ -54,3 +54,10 @@ def test_a_stop_midway_keeps_all_rows(spark, monkeypatch):
     monkeypatch.undo()
     compact_table(spark, "landing.stopped", min_pair_bytes=PAIR)
     assert Counter(map(tuple, spark.table("landing.stopped").collect())) == rows
+
+
+def test_a_task_writes_one_pack(spark):
+    landed(spark, "landing.tasks")
+    compact_table(spark, "landing.tasks", min_pair_bytes=1 << 30)
+    files = [r["file"].rsplit("/", 1)[1] for r in table_files(spark.table("landing.tasks"), ["dt"]).collect()]
+    assert len(files) == len({f.split("-")[1] for f in files}) == 3

@@ -14,7 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from warehouse_etl.session import bounded_broadcast
+from warehouse_etl.session import bounded_broadcast, cut_lineage
 
 MIN_PAIR_BYTES = 128 << 20
 
@@ -59,13 +59,17 @@ def compact_table(spark: SparkSession, table: str, *, min_pair_bytes: int = MIN_
     while True:
         rows = spark.table(table)
         # sizes after packing are only known once written, so small results are packed again
-        packs = _packed(table_files(rows, partitions), partitions, min_pair_bytes).select("file", "pack")
-        n = packs.count()
+        packs = cut_lineage(_packed(table_files(rows, partitions), partitions, min_pair_bytes).select("file", *partitions, "pack"))
+        numbered = packs.select(*partitions, "pack").distinct().withColumn("pack_no", F.row_number().over(Window.orderBy(*partitions, "pack")) - 1)
+        n = numbered.count()
         if not n:
             return len(rewritten)
+        same_pack = [packs[c].eqNullSafe(numbered[c]) for c in [*partitions, "pack"]]
+        tasks = packs.join(F.broadcast(numbered), same_pack).select("file", "pack_no")
         root = f"{location.rstrip('/')}/_packed-{uuid.uuid4().hex[:12]}"
-        chosen = rows.select("*", F.col("_metadata.file_path").alias("file")).join(bounded_broadcast(packs), "file")
-        chosen.repartition(*partitions, "pack").select(*rows.columns).write.partitionBy(*partitions).parquet(root)
+        chosen = rows.select("*", F.col("_metadata.file_path").alias("file")).join(bounded_broadcast(tasks), "file")
+        # one pack a task, so that a task's memory follows the size of a pack and not that of the table
+        chosen.repartitionById(n, "pack_no").select(*rows.columns).write.partitionBy(*partitions).parquet(root)
         written = spark.read.schema(rows.schema).parquet(root)
         folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("folder")
         for row in written.select(*[F.col(p).cast("string").alias(p) for p in partitions], folder).distinct().toLocalIterator():
