@@ -6,6 +6,8 @@ import re
 from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +57,20 @@ def test_collocations_equal_a_plain_count(spark, odd_docs, monkeypatch, shard_by
     assert collocations(odd_docs.limit(0)).collect() == []
 
 
+def test_long_phrases_are_only_mined_around_frequent_pairs(spark, monkeypatch):
+    monkeypatch.setattr(phrase_collocations, "SHARD_BYTES", 2000)
+    rng = random.Random(4)
+    texts = [" ".join(map(str, rng.choices(range(300), k=50))) + ". so it goes on" for _ in range(200)]
+    docs = make_docs(spark, texts).select("text", "lang")
+    bitmap = np.zeros(phrase_collocations.CANDIDATE_BITS // 8, np.uint8)
+    assert phrase_collocations._add_frequent(bitmap, docs, 0, 2, 100)
+    shard = phrase_collocations._Shard()
+    shard.add(pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * len(texts)}))
+    shard.close()
+    # of some 10,000 places only those of "so it goes" and "it goes on", then "so it goes on" are left
+    assert [len(places) for length, places, _ in shard.places(bitmap, 2, 4) if length > 2] == [400, 200]
+
+
 def plain_runs(words, min_words=12):
     found, n = set(), len(words)
     for period in range(1, n // 2 + 1):

@@ -1,11 +1,10 @@
 """Phrases whose words stand together more often than their parts would by chance, per language.
 
-Phrases are mined by partitioning. Each shard of the corpus is mined completely, at a support lowered
-in proportion to its size, so that a phrase frequent in the whole corpus is frequent in at least
-one shard. Shards that did not name a phrase may still hold it, each less often than its own support;
-phrases that stay too rare even so are dropped from the union. The others are kept as a bitmap of
-fixed size, and a second pass counts every phrase found in it over the whole corpus. A phrase that
-shares its bit with another is counted too and then fails the support, so the counts are exact
+Phrases are mined from short to long, two lengths in each pass over the corpus. A phrase can only be
+frequent if all shorter phrases in it are, so a pass sums up, by their digests, only phrases whose parts
+were frequent in the passes before. What is frequent is kept as a bitmap of fixed size, and a last pass
+counts every phrase found in it over the whole corpus. A phrase
+that shares its bit with another is counted too and then fails the support, so the counts are exact
 whatever the size.
 
 Counts leave a shard already summed, one row for each phrase, so a phrase that fills a third of the
@@ -14,7 +13,7 @@ corpus costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,24 +29,36 @@ from warehouse_etl.session import bounded_broadcast
 MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
-#: Text bytes mined at once; larger shards lower the support less but take more memory.
-SHARD_BYTES = 24 << 20
+#: Text bytes counted at once; larger shards send fewer counts of the same phrase but take more memory.
+SHARD_BYTES = 8 << 20
 #: Bits of the bitmap of candidates: 16 MB, whatever the size of the corpus.
 CANDIDATE_BITS = 1 << 27
 _BUCKET_BITS = 32768  # bits of one value of Spark's bitmap functions
-_SPLIT = r"[.,;:!?\x0A-\x0D]+"
+_WORD, _BLANK, _MARK = range(3)
+_KINDS = bytes(_MARK if byte in b".,;:!?\n\x0b\x0c\r" else _BLANK if byte in b" \t" else _WORD for byte in range(256))
 _SALTS = 16
 _PIECE_ROWS = 1 << 16
+_SUM_ROWS = 1 << 20  # phrases that a task sums up before it sends them on
+_LENGTHS = 2  # mined in one pass; more take fewer passes, but sum up more rare phrases
 
-#: Which phrases to go on with, from their digests and counts in the shard.
-Keep = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-
-def _mixed(values: np.ndarray) -> np.ndarray:
+def _extended(digests: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Digests of phrases that go on with one more word, from the digests of both."""
+    values = digests * np.uint64(0x9E3779B97F4A7C15) + words
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return values ^ (values >> np.uint64(29))
 
 
+def _digests(names: pa.Array) -> np.ndarray:
+    parts = (names.slice(i, 1 << 16).cast(pa.binary()).to_pylist() for i in range(0, len(names), 1 << 16))
+    return np.fromiter((xxhash.xxh3_64_intdigest(name) for part in parts for name in part), np.uint64, len(names))
+
+
+def _found(bitmap: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    slots = digests % np.uint64(CANDIDATE_BITS)
+    return (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def _grouped(key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys in order, their counts, and the number of each key's group."""
     if len(key) and key.max() < 4 * len(key):
@@ -77,61 +88,73 @@ class _Shard:
         self.bytes = 0
 
     def add(self, texts: pa.RecordBatch) -> None:
-        # a full stop alone can only be the mark of a cut, as words hold none
-        marked = pc.replace_substring_regex(pc.ascii_lower(texts.column("text")), _SPLIT, " . ")
-        lists = pc.ascii_split_whitespace(pc.binary_join_element_wise(marked, ".", " "))
-        del marked
-        words, lengths = lists.flatten(), lists.value_lengths().to_numpy(zero_copy_only=False)
+        # a line end after each text, so that no phrase runs on into the next one
+        ended = pc.binary_join_element_wise(texts.column("text"), "", "\n")
+        _, offsets, data = ended.buffers()
+        offsets = np.frombuffer(offsets, np.int32)[: len(ended) + 1]
+        data = data.slice(0, int(offsets[-1])).to_pybytes().lower()
+        kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+        edges = np.flatnonzero(np.diff(kinds == _WORD, prepend=False)).astype(np.int32)  # where words start and end, in turn
+        starts = edges[::2]
+        self.bytes += len(data)
+        if not len(starts):
+            return
+        piece = np.cumsum(kinds == _MARK, dtype=np.int32)[starts]
+        between = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+        self.words.append(between.filter(pa.array(np.arange(len(between)) % 2 == 0)).dictionary_encode())
+        self.first.append(np.concatenate([[True], piece[1:] != piece[:-1]]))
         langs = texts.column("lang").dictionary_encode()
         self.lang_names += [name for name in langs.dictionary.to_pylist() if name not in self.lang_names]
         numbers = np.array([self.lang_names.index(name) for name in langs.dictionary.to_pylist()], np.int32)[langs.indices.to_numpy()]
-        cut = pc.equal(words, ".").to_numpy(zero_copy_only=False)
-        word = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False) & ~cut
-        piece = np.cumsum(cut, dtype=np.int32)[word]
-        self.first.append(np.concatenate([[True], piece[1:] != piece[:-1]])[: len(piece)])
-        self.words.append(words.filter(pa.array(word)).dictionary_encode())
-        self.langs.append(np.repeat(numbers, lengths)[word])
-        self.bytes += pc.sum(pc.binary_length(texts.column("text"))).as_py() or 0
-        del words, lists
+        self.langs.append(np.repeat(numbers, np.diff(np.searchsorted(starts, offsets))))
+
+    def close(self) -> None:
+        """Number the words of all texts alike; no texts can be added afterwards."""
+        one = pa.chunked_array(self.words, pa.dictionary(pa.int32(), pa.string())).unify_dictionaries()
+        self.names = one.chunk(one.num_chunks - 1).dictionary if one.num_chunks else pa.array([], pa.string())
+        self.word = np.concatenate([np.empty(0, np.int32), *(c.indices.to_numpy(zero_copy_only=False) for c in one.chunks)])
+        self.lang = np.concatenate([np.empty(0, np.int32), *self.langs])
+        self.begins = np.concatenate([*self.first, [True]])
+        self.words, self.langs, self.first = [], [], []
+        del one
         pa.default_memory_pool().release_unused()
 
-    def phrases(self, max_words: int, keep: Keep) -> Iterator[tuple[int, pa.Array, pa.Array, np.ndarray, np.ndarray]]:
-        """Length, languages, phrases, digests and counts of all phrases that ``keep`` accepts.
+    def places(self, bitmap: np.ndarray, known: int, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length up to ``max_words``: where phrases start, and their digests.
 
-        A phrase is looked at only if both of its parts one word shorter were accepted. Phrases are
-        told apart by the numbers of their first part and last word, never by digests. Length 0
-        stands for all words of a language.
+        Phrases of up to ``known`` words are left out unless the bitmap has them. A phrase is looked
+        at only if both of its parts one word shorter were given out.
         """
-        if not sum(map(len, self.words)):
-            return
-        one = pa.chunked_array(self.words).unify_dictionaries()
-        names = one.chunk(one.num_chunks - 1).dictionary
-        words = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in one.chunks])
-        langs, lang, first = np.concatenate(self.langs), pa.array(self.lang_names, pa.string()), np.concatenate([*self.first, [True]])
-        del one, self.words, self.langs, self.first
-        yield 0, lang, pa.array([""] * len(lang)), np.zeros(len(lang), np.uint64), np.bincount(langs, minlength=len(lang))
-        size = len(names)
-        some = (names.slice(i, 1 << 16).cast(pa.binary()).to_pylist() for i in range(0, size, 1 << 16))
-        word_digests = np.fromiter((xxhash.xxh3_64_intdigest(name) for part in some for name in part), np.uint64, size)
-        places = slice(0, len(words))
-        key, before, phrases = langs.astype(np.int64) * size + words, np.array([xxhash.xxh3_64_intdigest(name) for name in self.lang_names], np.uint64), None
-        del langs
+        word_digests = _digests(self.names)
+        digests, places = _digests(pa.array(self.lang_names, pa.string()))[self.lang], np.arange(len(self.word), dtype=np.int32)
         for length in range(1, max_words + 1):
-            distinct, counts, group = _grouped(key)
+            digests = _extended(digests, word_digests[self.word[places + (length - 1)]])
+            if length <= known:
+                good = _found(bitmap, digests)
+                digests, places = digests[good], places[good]
+            yield length, places, digests
+            given = np.zeros(len(self.word) + 1, bool)
+            given[places] = True
+            good = given[places + 1] & ~self.begins[places + 1]
+            digests, places = digests[good], places[good]
+
+    def phrases(self, bitmap: np.ndarray, max_words: int) -> Iterator[tuple[int, pa.Array, pa.Array, np.ndarray]]:
+        """Length, languages, phrases and counts of all phrases that the bitmap has.
+
+        Phrases are told apart by the numbers of their first part and last word, never by digests.
+        Length 0 stands for all words of a language.
+        """
+        lang, phrases, size = pa.array(self.lang_names, pa.string()), None, len(self.names)
+        yield 0, lang, pa.array([""] * len(lang), pa.string()), np.bincount(self.lang, minlength=len(lang))
+        number = self.lang.copy()  # of the phrase one word shorter that starts at each place
+        for length, places, _ in self.places(bitmap, max_words, max_words):
+            if not len(places):
+                return
+            distinct, counts, number[places] = _grouped(number[places].astype(np.int64) * size + self.word[places + (length - 1)])
             head, tail = np.divmod(distinct, size)
-            digests = _mixed(before[head] * np.uint64(0x9E3779B97F4A7C15) + word_digests[tail])
-            good = keep(digests, counts)
-            before, head, tail = digests[good], pa.array(head[good]), names.take(pa.array(tail[good]))
+            head, tail = pa.array(head), self.names.take(pa.array(tail))
             lang, phrases = lang.take(head), tail if phrases is None else pc.binary_join_element_wise(phrases.take(head), tail, " ")
-            yield length, lang, phrases, before, counts[good]
-            if length == max_words or not good.any():
-                return
-            # number of the accepted phrase that starts at each place, or -1
-            number = np.full(len(words) + 1, -1, np.int32)
-            number[places] = np.where(good, np.cumsum(good, dtype=np.int32) - 1, -1)[group]
-            places = (number[:-1] >= 0) & (number[1:] >= 0)
-            places = np.flatnonzero(places & ~first[1:] if length == 1 else places).astype(np.int32)
-            key = number[places].astype(np.int64) * size + words[places + length]
+            yield length, lang, phrases, counts
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
@@ -140,8 +163,10 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
         for texts in text_slices(batch):
             shard.add(texts)
             if shard.bytes >= SHARD_BYTES:
+                shard.close()
                 yield shard
                 shard = _Shard()
+    shard.close()
     yield shard
 
 
@@ -150,6 +175,27 @@ def _pieces(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield rows.slice(start, _PIECE_ROWS)
 
 
+def _add_frequent(bitmap: np.ndarray, texts: DataFrame, known: int, max_words: int, min_count: int) -> bool:
+    """Add frequent phrases of up to ``max_words`` words to the bitmap, which has those of up to ``known``. Tells whether there are any."""
+
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(batches):
+            for length, _, digests in shard.places(bitmap, known, max_words):
+                if length > known:
+                    distinct, counts = np.unique(digests, return_counts=True)
+                    yield from _pieces(pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts)], ["digest", "count"]))
+
+    summed = texts.mapInArrow(mine, "digest long, count long").groupBy("digest").agg(F.sum("count").alias("count"))
+    slots = summed.where(F.col("count") >= min_count).select((F.col("digest").bitwiseAND(CANDIDATE_BITS - 1) + 1).alias("slot"))
+    # dealt out by bucket first, so that each part of the bitmap is built once
+    dealt = slots.withColumn("bucket", F.bitmap_bucket_number("slot")).repartition("bucket")
+    parts = dealt.groupBy("bucket").agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
+    for row in parts:
+        start = (row["bucket"] - 1) * _BUCKET_BITS // 8
+        bitmap[start : start + _BUCKET_BITS // 8] |= np.frombuffer(row["bits"], np.uint8)
+    return bool(parts)
+
+
 def frequent_phrases(docs: DataFrame, *, text_column: str = "text", lang_column: str = "lang", min_count: int = MIN_COUNT,
                      max_words: int = MAX_WORDS) -> DataFrame:
     """Exact counts of all phrases of up to ``max_words`` words that occur ``min_count`` times in a language.
@@ -161,37 +207,28 @@ def frequent_phrases(docs: DataFrame, *, text_column: str = "text", lang_column:
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     texts = texts.coalesce(int(total // SHARD_BYTES) + 1)
 
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches):
-            # the shares of all shards add up to less than min_count, so no frequent phrase stays below all of them
-            support = 1 + (min_count - 1) * shard.bytes // max(total, 1)
-            yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([support - 1])], ["digest", "excess"])
-            for length, _, _, digests, counts in shard.phrases(max_words, lambda _, counts: counts >= support):
-                if length:
-                    yield from _pieces(pa.RecordBatch.from_arrays([pa.array(digests.view(np.int64)), pa.array(counts - (support - 1))], ["digest", "excess"]))
-
-    # what a phrase has beyond the most that a shard can hide; the row without a digest adds up what all shards can hide
-    mined = stored(texts.mapInArrow(mine, "digest long, excess long").groupBy("digest").agg(F.sum("excess").alias("excess")), "mined-phrases")
-    hidden = mined.where("digest IS NULL").first()
-    slots = mined.where("digest IS NOT NULL").where(F.col("excess") >= min_count - (hidden["excess"] if hidden else 0))
-    slots = slots.select((F.col("digest").bitwiseAND(CANDIDATE_BITS - 1) + 1).alias("slot"))
-    parts = slots.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
     bitmap = np.zeros(CANDIDATE_BITS // 8, np.uint8)
-    for row in parts.toLocalIterator():
-        start = (row["bucket"] - 1) * _BUCKET_BITS // 8
-        bitmap[start : start + _BUCKET_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
-
-    def is_candidate(digests: np.ndarray, _: np.ndarray) -> np.ndarray:
-        slots = digests % CANDIDATE_BITS
-        return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+    for known in range(0, max_words, _LENGTHS):
+        if not _add_frequent(bitmap, texts, known, min(known + _LENGTHS, max_words), min_count):
+            break
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = []
         for shard in _shards(batches):
-            for length, langs, phrases, _, counts in shard.phrases(max_words, is_candidate):
+            for length, langs, phrases, counts in shard.phrases(bitmap, max_words):
                 lengths = pa.array(np.full(len(counts), length, np.int32))
-                yield from _pieces(pa.RecordBatch.from_arrays([langs, phrases, lengths, pa.array(counts)], ["lang", "phrase", "words", "count"]))
-
-    counted = texts.mapInArrow(count, "lang string, phrase string, words int, count long")
+                sums.append(pa.table([langs, phrases, lengths, pa.array(counts)], ["lang", "phrase", "words", "count"]))
+            if sums:
+                summed = pa.concat_tables(sums).group_by(["lang", "phrase", "words"], use_threads=False).aggregate([("count", "sum")])
+                sums = [summed.rename_columns(["lang", "phrase", "words", "count"])]
+                if summed.num_rows >= _SUM_ROWS:
+                    yield from sums.pop().to_batches(_PIECE_ROWS)
+        for summed in sums:
+            yield from summed.to_batches(_PIECE_ROWS)
+
+    # most tasks find most of the frequent phrases, so more tasks than the cluster can run would only send more sums
+    wide = texts.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism)
+    counted = wide.mapInArrow(count, "lang string, phrase string, words int, count long")
     summed = counted.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
     return summed.where((F.col("words") == 0) | (F.col("count") >= min_count))
 
