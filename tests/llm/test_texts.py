@@ -21,7 +21,7 @@ from warehouse_etl.llm.benchmark_overlap import benchmark_overlap
 from warehouse_etl.llm.licence_scan import MIN_COVER, NOTICES, PHRASES, licence_scan
 from warehouse_etl.llm.piece_tokenizer import encode_texts
 from warehouse_etl.llm.quality_model import document_quality, fit, passage_features, quality_scores, train
-from warehouse_etl.llm.token_files import open_sequences, read_token_files, write_token_files
+from warehouse_etl.llm.token_files import ASCII_SIGNS, LATIN_LETTERS, TextEncoder, open_sequences, read_token_files, write_token_files
 from warehouse_etl.llm.web_derivatives import as_warc, derive_records, plain_text
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR")
@@ -59,6 +59,26 @@ def test_token_ids_of_letters_with_marks(spark, tmp_path):
     assert found == {i: zlib.crc32(one) for i, one in enumerate(ids)}
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_token_ids_of_letters_with_signs(name):
+    tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, name))
+    pairs = ["".join(f"{letter}{sign} {sign}{letter}{sign}{letter * 2} " for letter in LATIN_LETTERS) for sign in ASCII_SIGNS]
+    # Made-up texts with letters that change when normalised, special tokens and parts of them.
+    odd = ["İ, aİ. ŉ! Ǆ's", "e\u0301, E\u0301'll \ufb1d, \u0958.", "x<|endoftext|>, <|ENDOFTEXT|> <|a,b|>", "I'll we'RE 'sun' it's.'s a1b22c", "ДА, да. 日本,語", "", " \t"]
+    texts = pairs + odd
+    ids, cuts = TextEncoder(tokenizer)(pa.array(texts))
+    found = [ids[low:high].tolist() for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+@needs_tokenizers
+def test_words_with_different_signs_are_encoded_once():
+    encoder = TextEncoder(Tokenizer.from_file(os.path.join(TOKENIZERS, "word_bpe_49k.json")))
+    encoder(pa.array([f"{word}{sign}" for word in ("River", "river", "café", "Café") for sign in ",.;:!?"]))
+    assert sorted(encoder.encode_parts.parts.to_pylist()) == sorted(["river", "café", *",.;:!?"])
+
+
 @needs_tokenizers
 def test_pieces_of_a_unigram_model(spark, odd_docs, tmp_path):
     """The vocabulary of a BPE model with its scores, read as a unigram model."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,15 @@ import pyarrow.compute as pc
 KNOWN_PARTS = 1 << 19
 
 
+def take_runs(flat: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``flat[offsets[i]:offsets[i + 1]]`` for each ``i`` of ``places``, joined, and their own offsets."""
+    counts = np.diff(offsets)[places]
+    ends = np.cumsum(counts)
+    total = int(ends[-1]) if len(ends) else 0
+    picked = np.repeat(offsets[places] - (ends - counts), counts) + np.arange(total)
+    return flat[picked], np.concatenate([[0], ends])
+
+
 class PartEncoder:
     """Encodes arrays of text parts and remembers up to about ``KNOWN_PARTS`` of them."""
 
@@ -36,12 +46,6 @@ class PartEncoder:
         found = self.encode(new.to_pylist())
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self.parts = pa.concat_arrays([self.parts, new])
-        self.flat = np.concatenate([self.flat, np.fromiter((i for ids in found for i in ids), np.int64, int(lengths.sum()))])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), np.int64, int(lengths.sum()))])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-
-        code = places[coded.indices.to_numpy(zero_copy_only=False)]
-        counts = np.diff(self.ends)[code]
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        picked = np.repeat(self.ends[code] - (ends - counts), counts) + np.arange(total)
-        return self.flat[picked], np.concatenate([[0], ends])
+        return take_runs(self.flat, self.ends, places[coded.indices.to_numpy(zero_copy_only=False)])
